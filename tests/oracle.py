@@ -1,0 +1,64 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = (
+    "epi_deaths", "epi_vaccinations", "shop_orders", "order_details", "products", "shop_customers",
+    "employees", "offices", "payments", "housing_sales", "movies",
+)
+
+
+def data_dir(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6) + 0.0
+    if isinstance(v, decimal.Decimal):
+        return str(v.quantize(decimal.Decimal("0.01")))
+    if isinstance(v, dt.datetime):
+        return v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, con, sql: str) -> None:
+    got, want = rows_of_spark(df), rows_of_sql(con, sql)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    cols = df.columns
+    for a, b in zip(got, want):
+        if a != b:
+            diffs = {c: (x, y) for c, x, y in zip(cols, a, b) if x != y}
+            raise AssertionError(f"first differing row: {diffs}\nspark={a}\nduckdb={b}")
