@@ -43,7 +43,7 @@ def parse_month_day_year(text: ColumnLike) -> Column:
     digits is read, and impossible calendar dates give NULL.
     """
     t = _col(text)
-    return F.when(t.rlike(MONTH_DAY_YEAR_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+    return F.when(t.rlike(MONTH_DAY_YEAR_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
 def trim_spaces(text: ColumnLike) -> Column:
