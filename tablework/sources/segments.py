@@ -1,0 +1,95 @@
+"""Bucketed tables that take merges of small batches without rewriting everything.
+
+Rows carry an integer ``bucket`` (a function of their key). A commit writes
+new versions of only the buckets a batch touches, as one segment folder
+``segments/c=<commit>/bucket=<b>``, and then one manifest row naming the
+commit, the last batch it applied and its buckets. The current table is, for
+every bucket, the segment of the latest commit that touched it; Spark reads
+it as one partitioned dataset filtered by a broadcast of those (commit,
+bucket) pairs, so untouched segments are pruned from the scan.
+
+Nothing is ever overwritten or deleted: a commit that dies before its
+manifest row is simply never read, and the next attempt uses a new commit
+number. Merges built on this store are idempotent, so reapplying a batch
+after a stop changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablework.sources.store import list_children
+
+BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Commit:
+    commit: int
+    last_batch: str
+    buckets: tuple[int, ...]
+
+
+def commits(spark: SparkSession, root: str) -> list[Commit]:
+    """All committed manifest entries of the store at ``root``, oldest first."""
+    if not list_children(spark, f"{root}/manifest"):
+        return []
+    rows = spark.read.parquet(f"{root}/manifest").collect()
+    out = [Commit(int(r["c"]), r["last_batch"], tuple(r["buckets"] or ())) for r in rows]
+    return sorted(out, key=lambda c: c.commit)
+
+
+def last_batch(spark: SparkSession, root: str) -> str | None:
+    done = commits(spark, root)
+    return done[-1].last_batch if done else None
+
+
+def _next_commit(spark: SparkSession, root: str, done: list[Commit]) -> int:
+    used = [c.commit for c in done]
+    for child in list_children(spark, f"{root}/segments"):
+        if child.startswith("c=") and child[2:].isdigit():
+            used.append(int(child[2:]))
+    return max(used, default=0) + 1
+
+
+def read_current(
+    spark: SparkSession, root: str, buckets: Iterable[int] | None = None, known: list[Commit] | None = None
+) -> DataFrame | None:
+    """The current rows (with their ``bucket``), optionally of some buckets only; None if empty.
+
+    ``known`` is the store's commit list when the caller already holds it.
+    """
+    latest: dict[int, int] = {}
+    for c in known if known is not None else commits(spark, root):
+        for b in c.buckets:
+            latest[b] = c.commit
+    if buckets is not None:
+        wanted = set(buckets)
+        latest = {b: c for b, c in latest.items() if b in wanted}
+    if not latest:
+        return None
+    pick = spark.createDataFrame([(c, b) for b, c in sorted(latest.items())], f"c int, {BUCKET} int")
+    segments = spark.read.parquet(f"{root}/segments")
+    return segments.join(F.broadcast(pick), ["c", BUCKET]).drop("c")
+
+
+def commit(df: DataFrame, root: str, batch: str, buckets: Iterable[int], known: list[Commit] | None = None) -> Commit:
+    """Write ``df`` (which holds exactly the new rows of ``buckets``) as one commit."""
+    spark = df.sparkSession
+    done = known if known is not None else commits(spark, root)
+    number = _next_commit(spark, root, done)
+    touched = sorted({int(b) for b in buckets})
+    if touched:
+        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/segments/c={number}")
+    entry = spark.createDataFrame([(str(batch), touched)], "last_batch string, buckets array<int>")
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifest/c={number}")
+    return Commit(number, str(batch), tuple(touched))
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Distinct buckets of ``df`` (at most the number of buckets)."""
+    return [int(r[0]) for r in df.select(BUCKET).distinct().collect()]

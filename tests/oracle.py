@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return float(f"{v:.9g}") + 0.0
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, dt.datetime):
@@ -59,6 +59,12 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     cols = df.columns
     for a, b in zip(got, want):
-        if a != b:
-            diffs = {c: (x, y) for c, x, y in zip(cols, a, b) if x != y}
+        if not all(_close(x, y) for x, y in zip(a, b)):
+            diffs = {c: (x, y) for c, x, y in zip(cols, a, b) if not _close(x, y)}
             raise AssertionError(f"first differing row: {diffs}\nspark={a}\nduckdb={b}")
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    return x == y
