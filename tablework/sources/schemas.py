@@ -96,4 +96,14 @@ def raw_schema(name: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in StructType.fromDDL(ddl).fields]
+    """Column names of a ``name type, ...`` list, in order (no session needed)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names

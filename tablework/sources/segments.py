@@ -5,8 +5,9 @@ new versions of only the buckets a batch touches, as one segment folder
 ``segments/c=<commit>/bucket=<b>``, and then one manifest row naming the
 commit, the last batch it applied and its buckets. The current table is, for
 every bucket, the segment of the latest commit that touched it; Spark reads
-it as one partitioned dataset filtered by a broadcast of those (commit,
-bucket) pairs, so untouched segments are pruned from the scan.
+it as one dataset from exactly those (commit, bucket) folders, so older and
+untouched segments are never listed or scanned. Each bucket of a commit is
+written as one file; a touched bucket left without rows is simply empty.
 
 Nothing is ever overwritten or deleted: a commit that dies before its
 manifest row is simply never read, and the next attempt uses a new commit
@@ -72,9 +73,15 @@ def read_current(
         latest = {b: c for b, c in latest.items() if b in wanted}
     if not latest:
         return None
-    pick = spark.createDataFrame([(c, b) for b, c in sorted(latest.items())], f"c int, {BUCKET} int")
-    segments = spark.read.parquet(f"{root}/segments")
-    return segments.join(F.broadcast(pick), ["c", BUCKET]).drop("c")
+    written: dict[int, set[str]] = {}
+    for c in set(latest.values()):
+        written[c] = set(list_children(spark, f"{root}/segments/c={c}"))
+    paths = [
+        f"{root}/segments/c={c}/{BUCKET}={b}" for b, c in sorted(latest.items()) if f"{BUCKET}={b}" in written[c]
+    ]
+    if not paths:
+        return None
+    return spark.read.option("basePath", f"{root}/segments").parquet(*paths).drop("c")
 
 
 def commit(df: DataFrame, root: str, batch: str, buckets: Iterable[int], known: list[Commit] | None = None) -> Commit:
@@ -84,7 +91,12 @@ def commit(df: DataFrame, root: str, batch: str, buckets: Iterable[int], known:
     number = _next_commit(spark, root, done)
     touched = sorted({int(b) for b in buckets})
     if touched:
-        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/segments/c={number}")
+        (
+            df.repartition(F.col(BUCKET))
+            .write.mode("errorifexists")
+            .partitionBy(BUCKET)
+            .parquet(f"{root}/segments/c={number}")
+        )
     entry = spark.createDataFrame([(str(batch), touched)], "last_batch string, buckets array<int>")
     entry.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifest/c={number}")
     return Commit(number, str(batch), tuple(touched))
