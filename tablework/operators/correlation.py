@@ -89,8 +89,8 @@ def pearson_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    raw = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), raw)
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, feature_a string")
     names_b = names.select(F.col("i").alias("j"), F.col("feature_a").alias("feature_b"))
     return (

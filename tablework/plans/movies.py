@@ -272,16 +272,17 @@ def _matrix_sql(source: str, cols: list[str]) -> str:
     rows = []
     for a in cols:
         cells = ", ".join(f"{_pearson_sql(a, b)} AS {b}" for b in cols)
-        rows.append(f"SELECT '{a}' AS feature, {cells} FROM {source}")
-    return " UNION ALL ".join(rows)
+        rows.append(f"SELECT '{a}' AS feature, {cells} FROM src")
+    return f"WITH src AS MATERIALIZED ({source}) " + " UNION ALL ".join(rows)
 
 
 def _pairs_sql(source: str, cols: list[str]) -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {_pearson_sql(a, b)} AS corr FROM {source}"
+    body = " UNION ALL ".join(
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {_pearson_sql(a, b)} AS corr FROM src"
         for a in cols
         for b in cols
     )
+    return f"WITH src AS MATERIALIZED ({source}) {body}"
 
 
 _NUM_SQL = f"""
@@ -289,22 +290,30 @@ _NUM_SQL = f"""
         CASE WHEN isnan(votes) THEN NULL ELSE votes END AS votes, budget, gross,
         CASE WHEN isnan(runtime) THEN NULL ELSE runtime END AS runtime FROM {_PREP_SQL})
 """
-NUMERIC_CORR_SQL = _matrix_sql(_NUM_SQL, NUMERIC_FEATURES)
+NUMERIC_CORR_SQL = _matrix_sql(f"SELECT * FROM {_NUM_SQL}", NUMERIC_FEATURES)
 
 
-def _code_sql(c: str) -> str:
+def _dictionary_sql(c: str) -> str:
     return (
-        f"CAST(COALESCE((SELECT k FROM (SELECT v, row_number() OVER (ORDER BY v COLLATE \"C\") - 1 AS k "
-        f"FROM (SELECT DISTINCT {c} AS v FROM {_PREP_SQL} WHERE {c} IS NOT NULL)) d WHERE d.v = p.{c}), -1) AS INTEGER)"
+        f"(SELECT v, row_number() OVER (ORDER BY v) - 1 AS k "
+        f"FROM (SELECT DISTINCT {c} AS v FROM {_PREP_SQL} WHERE {c} IS NOT NULL)) d_{c}"
     )
 
 
 ENCODE_SQL = (
     "SELECT "
-    + ", ".join(_code_sql(c) + f" AS {c}" if c in TEXT_FEATURES else f"p.{c}" for c in PREPARED_COLUMNS)
-    + f" FROM {_PREP_SQL} p"
+    + ", ".join(
+        f"CAST(COALESCE(d_{c}.k, -1) AS INTEGER) AS {c}" if c in TEXT_FEATURES else f"p.{c}"
+        for c in PREPARED_COLUMNS
+    )
+    + f" FROM {_PREP_SQL} p "
+    + " ".join(f"LEFT JOIN {_dictionary_sql(c)} ON d_{c}.v = p.{c}" for c in TEXT_FEATURES)
+)
+_ENC_SQL = (
+    "SELECT * REPLACE (CASE WHEN isnan(score) THEN NULL ELSE score END AS score, "
+    "CASE WHEN isnan(votes) THEN NULL ELSE votes END AS votes, "
+    f"CASE WHEN isnan(runtime) THEN NULL ELSE runtime END AS runtime) FROM ({ENCODE_SQL})"
 )
-_ENC_SQL = f"(SELECT * REPLACE (CASE WHEN isnan(score) THEN NULL ELSE score END AS score, CASE WHEN isnan(votes) THEN NULL ELSE votes END AS votes, CASE WHEN isnan(runtime) THEN NULL ELSE runtime END AS runtime) FROM ({ENCODE_SQL}))"
 ENCODED_CORR_SQL = _matrix_sql(_ENC_SQL, PREPARED_COLUMNS)
 CORR_PAIRS_SQL = _pairs_sql(_ENC_SQL, PREPARED_COLUMNS)
 STRONG_PAIRS_SQL = f"SELECT * FROM ({CORR_PAIRS_SQL}) WHERE corr > 0.5"

@@ -41,9 +41,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    This cuts the lineage: later branches that read an intermediate result
+    several times (self-joins, two-pass statistics) scan the written rows
+    instead of recomputing them, a lost executor costs a re-read rather than
+    a recomputation, and non-deterministic steps such as a sampled range
+    partitioning are fixed once. Unlike ``DataFrame.checkpoint`` it computes
+    its input only once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "intermediate")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
