@@ -91,12 +91,13 @@ def pearson_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     raw = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
     r = F.when((n >= 2) & (sxx > 0) & (syy > 0), raw)
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, feature_a string")
-    names_b = names.select(F.col("i").alias("j"), F.col("feature_a").alias("feature_b"))
+    labels = df.sparkSession.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "i int, j int, feature_a string, feature_b string",
+    )
     return (
-        sums.select("i", "j", r.alias("corr"))
-        .join(F.broadcast(names), "i")
-        .join(F.broadcast(names_b), "j")
+        F.broadcast(labels)
+        .join(sums.select("i", "j", r.alias("corr")), ["i", "j"], "left")
         .select("feature_a", "feature_b", "corr")
     )
 
