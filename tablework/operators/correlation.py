@@ -11,7 +11,9 @@ column, is NULL.
   collapsed to distinct (pair, x, y) with counts, average ranks come from the
   distributed prefix sum, and Pearson of the ranks is taken from weighted
   centred sums.
-* Kendall's tau-b counts discordant pairs in O(n log n) rows: for each bit
+* Kendall's tau-b counts discordant pairs in O(n log n). A pair whose
+  complete rows fit one task is counted there with a Fenwick tree; a larger
+  pair is spread over the cluster: for each bit
   of the dense rank of x, rows are grouped by the higher bits, and every row
   with the bit set meets the rows of its group with the bit clear and a
   strictly larger y through a prefix sum over y. Tie counts come from grouped
@@ -140,6 +142,12 @@ def _expand_pairs(per_pair: DataFrame, cols: Sequence[str]) -> DataFrame:
     return F.broadcast(labels).join(per_pair, "pair", "left").select("feature_a", "feature_b", "corr")
 
 
+def _largest_pair(combos: DataFrame) -> int:
+    """Complete rows of the largest pair: a bound on every per-pair group size."""
+    top = combos.groupBy("pair").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
 def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
     """Pearson of average ranks per pair from ``pair, x, y, c``."""
     sides = (
@@ -150,7 +158,8 @@ def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
                 "pair", F.lit(1).alias("side"), F.col("y").alias("v"), "count")
         )
     )
-    ranked = prefix_before(sides, ["pair", "side"], "v", weight="count", parts=parts).select(
+    bound = _largest_pair(combos)
+    ranked = prefix_before(sides, ["pair", "side"], "v", weight="count", parts=parts, max_group_rows=bound).select(
         "pair", "side", "v", (F.col("before") + (F.col("count") + F.lit(1)) / F.lit(2.0)).alias("r")
     )
     rx = ranked.where(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("r").alias("rx"))
@@ -217,6 +226,59 @@ def spearman_pairs_approx(
     return _expand_pairs(per_pair, cols)
 
 
+# Pairs with at most this many complete rows get their discordant pairs
+# counted inside one task; larger pairs use the distributed bit decomposition.
+KENDALL_TASK_ROWS = 200_000
+
+
+def _discordant_counter():
+    """A grouped-map function counting one pair's discordant pairs (shipped to workers by value)."""
+
+    def count(pdf):
+        """Discordant pairs of one pair's distinct (x, y) cells with counts ``c``.
+
+        Cells are taken in x order; each run of equal x is first counted against
+        all cells of strictly smaller x (how many of them have a strictly larger
+        y, from a Fenwick tree over the ranks of y weighted by the cell counts)
+        and only then added to the tree, so pairs tied in x or in y never count.
+        """
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values(["x", "y"], kind="mergesort")
+        ys = np.searchsorted(np.unique(pdf["y"].to_numpy()), pdf["y"].to_numpy()) + 1
+        cs = pdf["c"].to_numpy().astype("int64")
+        xs = pdf["x"].to_numpy()
+        size = int(ys.max()) if len(ys) else 0
+        tree = [0] * (size + 1)
+        seen = 0
+        total = 0
+        i = 0
+        n = len(ys)
+        while i < n:
+            j = i
+            while j < n and xs[j] == xs[i]:
+                j += 1
+            for k in range(i, j):
+                r = int(ys[k])
+                below = 0
+                while r > 0:
+                    below += tree[r]
+                    r -= r & -r
+                total += int(cs[k]) * (seen - below)
+            for k in range(i, j):
+                r = int(ys[k])
+                while r <= size:
+                    tree[r] += int(cs[k])
+                    r += r & -r
+                seen += int(cs[k])
+            i = j
+        return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [total]})
+
+
+    return count
+
+
 def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None) -> DataFrame:
     """Kendall tau-b for every ordered pair of ``cols`` over complete rows."""
     combos = freeze(_complete_pairs(df, cols))
@@ -228,7 +290,12 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None)
     n1 = xs.groupBy("pair").agg(half(F.col("cx")).cast("long").alias("n1"))
     n2 = ys.groupBy("pair").agg(half(F.col("cy")).cast("long").alias("n2"))
     n3 = combos.groupBy("pair").agg(half(F.col("c")).cast("long").alias("n3"), F.sum("c").alias("n"))
-    codes = dense_codes(xs, ["pair"], "x", parts=parts).select("pair", "x", F.col("code").alias("rx"))
+    bound = _largest_pair(combos)
+    if bound <= KENDALL_TASK_ROWS:
+        disc = combos.groupBy("pair").applyInPandas(_discordant_counter(), "pair int, d long")
+        return _tau_b(n1, n2, n3, disc, cols)
+    codes = dense_codes(xs, ["pair"], "x", parts=parts, max_group_rows=bound).select(
+        "pair", "x", F.col("code").alias("rx"))
     top = codes.agg(F.max("rx")).first()[0]
     bits = max(1, int(top).bit_length()) if top is not None else 1
     ranked = combos.join(codes, ["pair", "x"]).select("pair", "rx", "y", "c")
@@ -242,8 +309,12 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None)
         F.sum(F.when(F.col("bit") == 0, F.col("c")).otherwise(F.lit(0))).alias("c0"),
         F.sum(F.when(F.col("bit") == 1, F.col("c")).otherwise(F.lit(0))).alias("c1"),
     ).withColumn("neg_y", -F.col("y"))
-    above = prefix_before(cells, ["pair", "b", "g"], "neg_y", weight="c0", parts=parts)
+    above = prefix_before(cells, ["pair", "b", "g"], "neg_y", weight="c0", parts=parts, max_group_rows=bound)
     disc = above.groupBy("pair").agg(F.sum(F.col("c1") * F.col("before")).alias("d"))
+    return _tau_b(n1, n2, n3, disc, cols)
+
+
+def _tau_b(n1: DataFrame, n2: DataFrame, n3: DataFrame, disc: DataFrame, cols: Sequence[str]) -> DataFrame:
     stats = n3.join(n1, "pair").join(n2, "pair").join(disc, "pair", "left")
     n0 = F.col("n") * (F.col("n") - F.lit(1)) / F.lit(2)
     num = n0 - F.col("n1") - F.col("n2") + F.col("n3") - F.lit(2) * F.coalesce(F.col("d"), F.lit(0))

@@ -38,18 +38,21 @@ def prefix_before(
     weight: str | None = None,
     parts: int | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``before``: the summed ``weight`` of rows of the same group with a smaller ``order``.
 
     ``(group, order)`` must be unique and ``order`` not NULL. With no
     ``weight`` every row counts 1, so ``before`` is the 0-based position.
     Group sizes are counted first; groups up to ``hot_rows`` rows use a
-    window, larger ones the range-partitioned prefix sum.
+    window, larger ones the range-partitioned prefix sum. A caller that knows
+    no group exceeds ``max_group_rows`` rows saves the counting when that
+    bound is within ``hot_rows``.
     """
     group = list(group)
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     hot = df.groupBy(*group).count().where(F.col("count") > hot_rows).select(*group)
-    if hot.limit(1).count() == 0:
+    if (max_group_rows is not None and max_group_rows <= hot_rows) or hot.limit(1).count() == 0:
         w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return df.select("*", F.coalesce(F.sum(w_col).over(w), F.lit(0)).cast("long").alias("before"))
     hot = bounded_broadcast(hot)
@@ -75,13 +78,15 @@ def _distributed_prefix(df: DataFrame, group: list[str], order: str, w_col, part
     return out.select(*df.columns, (F.col("__off") + F.col("__loc")).cast("long").alias("before"))
 
 
-def dense_codes(values: DataFrame, group: Sequence[str], value: str, parts: int | None = None) -> DataFrame:
+def dense_codes(
+    values: DataFrame, group: Sequence[str], value: str, parts: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """0-based position ``code`` of each distinct non-NULL ``value`` within its group.
 
     Values are compared by Spark's binary string order, i.e. by code point.
     """
     distinct = values.select(*group, value).where(F.col(value).isNotNull()).distinct()
-    ranked = prefix_before(distinct, group, value, parts=parts)
+    ranked = prefix_before(distinct, group, value, parts=parts, max_group_rows=max_group_rows)
     return ranked.withColumnRenamed("before", "code")
 
 

@@ -243,3 +243,11 @@ def test_scatter_bins_cover_every_row(spark):
     df = spark.createDataFrame([(i, (i * 37) % 11) for i in range(100)], "x long, y long")
     bins = scatter_bins(df, "x", "y", 10).collect()
     assert sum(r["films"] for r in bins) == 100 and max(r["bx"] for r in bins) == 9
+
+
+def test_update_where_leaves_unknown_rows(spark):
+    from tablework.operators.reshape import add_columns, update_where
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k int, v string")
+    out = update_where(add_columns(df, {"d": "date"}), {"v": F.lit("z")}, F.col("k") > 2)
+    assert [r["v"] for r in out.collect()] == ["a", "b", "z"] and dict(out.dtypes)["d"] == "date"

@@ -11,7 +11,7 @@ from tablework.operators.encoding import encode_categories
 
 values = st.one_of(st.none(), st.integers(min_value=0, max_value=4))
 pairs = st.lists(st.tuples(values, values), min_size=0, max_size=25)
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 def _brute_kendall(rows):
@@ -44,10 +44,17 @@ def _same(a, b):
 
 
 @SETTINGS
-@given(pairs)
-def test_kendall_matches_brute_force(spark, rows):
-    df = spark.createDataFrame(rows, "x long, y long")
-    assert _same(_corr(kendall_pairs(df, ["x", "y"])), _brute_kendall(rows))
+@given(pairs, st.booleans())
+def test_kendall_matches_brute_force(spark, rows, in_task):
+    from tablework.operators import correlation
+
+    saved = correlation.KENDALL_TASK_ROWS
+    correlation.KENDALL_TASK_ROWS = saved if in_task else -1
+    try:
+        df = spark.createDataFrame(rows, "x long, y long")
+        assert _same(_corr(kendall_pairs(df, ["x", "y"])), _brute_kendall(rows))
+    finally:
+        correlation.KENDALL_TASK_ROWS = saved
 
 
 @SETTINGS
