@@ -53,7 +53,7 @@ def describe_columns(spark: SparkSession, df: DataFrame, with_kind: bool = False
             row.append(kind_of(f.dataType))
         rows.append(tuple(row))
     ddl = "position int, col_name string, data_type string" + (", kind string" if with_kind else "")
-    return spark.createDataFrame(rows, ddl)
+    return spark.createDataFrame(rows, ddl).coalesce(1)
 
 
 def null_profile_sql(table: str, columns: list[str], nan_columns: tuple[str, ...] = ()) -> str:

@@ -53,7 +53,7 @@ def freeze(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, "intermediate")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -56,7 +56,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
