@@ -178,9 +178,49 @@ def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
     return sums.select("pair", corr.alias("corr"))
 
 
+def _rank_corr_counter():
+    """A grouped-map function: Spearman rho of one pair from its (x, y, c) cells (shipped by value)."""
+
+    def rho(pdf):
+        import numpy as np
+        import pandas as pd
+
+        c = pdf["c"].to_numpy().astype("float64")
+        n = c.sum()
+
+        def ranks(v):
+            order = pd.DataFrame({"v": v, "c": c}).groupby("v", sort=True)["c"].sum()
+            before = order.cumsum() - order
+            avg = before + (order + 1) / 2
+            return avg.reindex(v).to_numpy()
+
+        corr = None
+        if n >= 2:
+            m = (n + 1) / 2
+            dx = ranks(pdf["x"].to_numpy()) - m
+            dy = ranks(pdf["y"].to_numpy()) - m
+            sxx, syy, sxy = (c * dx * dx).sum(), (c * dy * dy).sum(), (c * dx * dy).sum()
+            if sxx > 0 and syy > 0:
+                corr = float(np.clip(sxy / np.sqrt(sxx * syy), -1.0, 1.0))
+        return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "corr": [corr]})
+
+    return rho
+
+
+# Pairs with at most this many complete rows are ranked inside one task.
+SPEARMAN_TASK_ROWS = 200_000
+
+
 def spearman_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Spearman rho for every ordered pair of ``cols`` (ranks taken within complete rows)."""
+    """Spearman rho for every ordered pair of ``cols`` (ranks taken within complete rows).
+
+    A pair whose complete rows fit one task is ranked there; larger pairs get
+    their average ranks from the distributed prefix sum.
+    """
     combos = freeze(_complete_pairs(df, cols))
+    if _largest_pair(combos) <= SPEARMAN_TASK_ROWS:
+        per_pair = combos.groupBy("pair").applyInPandas(_rank_corr_counter(), "pair int, corr double")
+        return _expand_pairs(per_pair, cols)
     return _expand_pairs(_weighted_rank_corr(combos, parts), cols)
 
 

@@ -210,7 +210,7 @@ def correlation_study(spark: SparkSession, base: str) -> DataFrame:
     return correlation_study_of(_raw(spark, base), run_folder(spark, "movie_study"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _PREP_SQL = """
 (SELECT name, rating, genre, year, released, score, votes, director, writer, star, country,

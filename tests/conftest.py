@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.oracle import data_dir, duck
+from tests.duckdb_check import data_dir, duck
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from tablework.sources.tables import read_table
 from tablework.streaming import epi as epi_stream
 from tablework.streaming import housing as housing_stream
 from tablework.streaming import sales as sales_stream
-from tests.oracle import rows_of_spark
+from tests.duckdb_check import rows_of_spark
 
 
 def test_segment_store_keeps_latest_bucket_versions(spark):

@@ -107,7 +107,7 @@ def _exposure_inputs(spark, payments):
     return orders, lines, custs, pays
 
 
-def test_credit_exposure_as_originally_computed(spark):
+def test_credit_exposure_counts_interval_matches(spark):
     inputs = _exposure_inputs(spark, [(7, D("2020-01-05"), Decimal("30")), (7, D("2020-01-10"), Decimal("20"))])
     rows = sales.credit_exposure_of(*inputs, as_of="2020-12-31").collect()
     got = sorted((r["running_total_sales"], r["running_total_payments"], r["money_owed"]) for r in rows)

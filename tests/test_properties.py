@@ -58,8 +58,19 @@ def test_kendall_matches_brute_force(spark, rows, in_task):
 
 
 @SETTINGS
-@given(pairs)
-def test_spearman_and_pearson_match_pandas(spark, rows):
+@given(pairs, st.booleans())
+def test_spearman_and_pearson_match_pandas(spark, rows, in_task):
+    from tablework.operators import correlation
+
+    saved = correlation.SPEARMAN_TASK_ROWS
+    correlation.SPEARMAN_TASK_ROWS = saved if in_task else -1
+    try:
+        _check_spearman_and_pearson(spark, rows)
+    finally:
+        correlation.SPEARMAN_TASK_ROWS = saved
+
+
+def _check_spearman_and_pearson(spark, rows):
     df = spark.createDataFrame(rows, "x long, y long")
     pdf = pd.DataFrame(rows, columns=["x", "y"], dtype="float64")
     complete = pdf.dropna()

@@ -6,7 +6,7 @@ from tablework.plans import epi, housing, movies, sales
 from tablework.streaming import epi as epi_stream
 from tablework.streaming import housing as housing_stream
 from tablework.streaming import sales as sales_stream
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     (sales.order_totals, sales.ORDER_TOTALS_SQL),
@@ -88,7 +88,7 @@ def test_odd_tables(spark):
     """The copy with extra NULLs, repeats and repeated keys gives the same answers."""
     import os
 
-    from tests.oracle import duck
+    from tests.duckdb_check import duck
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     con = duck(odd)
