@@ -168,3 +168,15 @@ def test_conform_flags_overlong_state(spark, small):
     bad = cleaned.withColumn("OwnerSplitState", F.lit("TOO LONG"))
     failures = housing.conform_schema_of(bad, run_folder(spark, "test_conform"))
     assert {r["column_name"] for r in failures.collect()} >= {"OwnerSplitState"}
+
+
+def test_housing_upsert_moves_a_redelivered_sale(spark, small):
+    raw = read_table(spark, small, "housing_sales")
+    first_id = raw.agg(F.min("UniqueID")).first()[0]
+    # The same sale delivered again with another parcel, made up for the test.
+    moved = raw.where(F.col("UniqueID") == first_id).withColumn("ParcelID", F.lit("NEW PARCEL"))
+    deliveries = raw.withColumn("batch", F.lit(0)).unionByName(moved.withColumn("batch", F.lit(1)))
+    root = run_folder(spark, "test_housing_move")
+    got = housing.upsert_clean_of(deliveries, "batch", root, buckets=4)
+    final = raw.where(F.col("UniqueID") != first_id).unionByName(moved)
+    assert rows_of_spark(got) == rows_of_spark(housing.clean_of(final))
