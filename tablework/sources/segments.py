@@ -2,15 +2,15 @@
 
 Rows carry an integer ``bucket`` (a function of their key). A commit writes
 new versions of only the buckets a batch touches, as one segment folder
-``segments/c=<commit>/bucket=<b>``, and then one manifest row naming the
-commit, the last batch it applied and its buckets. The current table is, for
+``segments/c=<commit>/bucket=<b>``, and then one small manifest file naming
+the commit, the last batch it applied and its buckets. The current table is, for
 every bucket, the segment of the latest commit that touched it; Spark reads
 it as one dataset from exactly those (commit, bucket) folders, so older and
 untouched segments are never listed or scanned. Each bucket of a commit is
 written as one file; a touched bucket left without rows is simply empty.
 
 Nothing is ever overwritten or deleted: a commit that dies before its
-manifest row is simply never read, and the next attempt uses a new commit
+manifest file is simply never read, and the next attempt uses a new commit
 number. Merges built on this store are idempotent, so reapplying a batch
 after a stop changes nothing.
 """
@@ -23,7 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.sources.store import list_children
+import json
+
+from tablework.sources.store import list_children, read_small_file, write_small_file
 
 BUCKET = "bucket"
 
@@ -37,10 +39,11 @@ class Commit:
 
 def commits(spark: SparkSession, root: str) -> list[Commit]:
     """All committed manifest entries of the store at ``root``, oldest first."""
-    if not list_children(spark, f"{root}/manifest"):
-        return []
-    rows = spark.read.parquet(f"{root}/manifest").collect()
-    out = [Commit(int(r["c"]), r["last_batch"], tuple(r["buckets"] or ())) for r in rows]
+    out = []
+    for name in list_children(spark, f"{root}/manifest"):
+        if name.startswith("c=") and name.endswith(".json"):
+            entry = json.loads(read_small_file(spark, f"{root}/manifest/{name}").decode("utf-8"))
+            out.append(Commit(int(name[2:-5]), entry["last_batch"], tuple(entry["buckets"])))
     return sorted(out, key=lambda c: c.commit)
 
 
@@ -54,6 +57,9 @@ def _next_commit(spark: SparkSession, root: str, done: list[Commit]) -> int:
     for child in list_children(spark, f"{root}/segments"):
         if child.startswith("c=") and child[2:].isdigit():
             used.append(int(child[2:]))
+    for child in list_children(spark, f"{root}/manifest"):
+        if child.startswith("c=") and child.endswith(".json") and child[2:-5].isdigit():
+            used.append(int(child[2:-5]))
     return max(used, default=0) + 1
 
 
@@ -97,8 +103,8 @@ def commit(df: DataFrame, root: str, batch: str, buckets: Iterable[int], known:
             .partitionBy(BUCKET)
             .parquet(f"{root}/segments/c={number}")
         )
-    entry = spark.createDataFrame([(str(batch), touched)], "last_batch string, buckets array<int>")
-    entry.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifest/c={number}")
+    entry = json.dumps({"last_batch": str(batch), "buckets": touched}).encode("utf-8")
+    write_small_file(spark, f"{root}/manifest/c={number}.json", entry)
     return Commit(number, str(batch), tuple(touched))
 
 

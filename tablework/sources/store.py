@@ -30,6 +30,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small metadata file so that it appears complete or not at all.
+
+    The bytes go to a hidden staging name next to ``path`` and are then renamed
+    into place; an existing ``path`` is never replaced.
+    """
+    fs, target = _fs(spark, path)
+    jvm = spark._jvm
+    staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_staging-" + target.getName())
+    out = fs.create(staging, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    if not fs.rename(staging, target):
+        raise FileExistsError(path)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    fs, source = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+
+
 def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
     out = []
     for child in list_children(spark, f"{root}/{name}"):
