@@ -44,6 +44,13 @@ def kind_of(data_type: T.DataType) -> str:
     return "numeric" if isinstance(data_type, NUMERIC_TYPES) else "text"
 
 
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Only the ``numeric`` (integer, decimal, floating, boolean) or ``text`` columns of ``df``."""
+    if kind not in ("numeric", "text"):
+        raise ValueError(f"kind must be 'numeric' or 'text', not {kind!r}")
+    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields if kind_of(f.dataType) == kind])
+
+
 def describe_columns(spark: SparkSession, df: DataFrame, with_kind: bool = False) -> DataFrame:
     """One row per column of ``df``: ``position, col_name, data_type`` (and ``kind``)."""
     rows = []

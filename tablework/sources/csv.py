@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Field separator, quote and escape of the exports: RFC 4180 style, a quote
-# inside a quoted field is doubled.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "header": "true"}
+# inside a quoted field is doubled. Leading and trailing spaces are data and
+# are kept both ways (Spark's writer strips them by default).
+CSV_OPTIONS = {
+    "sep": ",", "quote": '"', "escape": '"', "header": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -40,3 +44,24 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType, **optio
     """Read CSV with a declared schema; columns are taken by position."""
     opts = {**CSV_OPTIONS, **options}
     return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | T.StructType,
+    sep: str = ",",
+    quote: str = '"',
+    line_sep: str = "\n",
+    header: bool = True,
+) -> DataFrame:
+    """Bulk-read delimited text by column position into a declared schema.
+
+    Fields end at ``sep``, may be enclosed in ``quote`` (a doubled quote
+    inside stands for one), records end at ``line_sep`` and the first record
+    is skipped as a header. The files are split across tasks.
+    """
+    return read_csv(
+        spark, path, schema, sep=sep, quote=quote, escape=quote, lineSep=line_sep,
+        header=str(header).lower(), enforceSchema="true",
+    )

@@ -251,3 +251,23 @@ def test_update_where_leaves_unknown_rows(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k int, v string")
     out = update_where(add_columns(df, {"d": "date"}), {"v": F.lit("z")}, F.col("k") > 2)
     assert [r["v"] for r in out.collect()] == ["a", "b", "z"] and dict(out.dtypes)["d"] == "date"
+
+
+def test_select_by_type_counts_booleans_as_numeric(spark):
+    from tablework.operators.profile import select_by_type
+
+    df = spark.createDataFrame([(1, "a", True, 1.5)], "i int, t string, b boolean, d double")
+    assert select_by_type(df, "numeric").columns == ["i", "b", "d"]
+    assert select_by_type(df, "text").columns == ["t"]
+
+
+def test_csv_load_by_position_round_trips(spark, small, tmp_path):
+    from tablework.sources.csv import load_csv, write_csv
+    from tablework.sources.schemas import RAW_DDL
+    from tablework.sources.tables import read_table
+    from tests.duckdb_check import rows_of_spark
+
+    raw = read_table(spark, small, "housing_sales")
+    write_csv(raw, str(tmp_path / "extract"))
+    loaded = load_csv(spark, str(tmp_path / "extract"), RAW_DDL["housing_sales"])
+    assert rows_of_spark(loaded) == rows_of_spark(raw)
