@@ -38,6 +38,7 @@ CASES = [
     (epi.vaccinated_snapshot, epi.VACCINATED_SNAPSHOT_SQL),
     (epi.vaccinated_view, epi.VACCINATED_VIEW_SQL),
     (epi.panel_ingest, epi.PANEL_INGEST_SQL),
+    (epi.weekly_rates, epi.WEEKLY_RATES_SQL),
     (epi.panel_upsert, epi.PANEL_INGEST_SQL),
     (housing.null_profile_raw, housing.NULL_PROFILE_SQL),
     (housing.missing_address_before, housing.MISSING_ADDRESS_BEFORE_SQL),
