@@ -23,6 +23,7 @@ CASES = [
     (sales.credit_exposure_exact, sales.CREDIT_EXPOSURE_EXACT_SQL),
     (sales.over_limit_customers, sales.OVER_LIMIT_CUSTOMERS_SQL),
     (sales.model_load, sales.MODEL_LOAD_SQL),
+    (sales.monthly_line_sales, sales.MONTHLY_LINE_SALES_SQL),
     (epi.country_rows, epi.COUNTRY_ROWS_SQL),
     (epi.vaccination_rows, epi.VACCINATION_ROWS_SQL),
     (epi.core_series, epi.CORE_SERIES_SQL),
