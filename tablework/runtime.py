@@ -28,12 +28,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; no two runs share one."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
