@@ -271,3 +271,12 @@ def test_csv_load_by_position_round_trips(spark, small, tmp_path):
     write_csv(raw, str(tmp_path / "extract"))
     loaded = load_csv(spark, str(tmp_path / "extract"), RAW_DDL["housing_sales"])
     assert rows_of_spark(loaded) == rows_of_spark(raw)
+
+
+def test_median_price_by_city_odd_and_even(spark):
+    rows = [("A", 2020, p) for p in (5, 1, 3)] + [("B", 2020, p) for p in (4, 1, 1, 10)] + [("B", 2021, None)]
+    cleaned = spark.createDataFrame(
+        [(c, D(f"{y}-06-01"), p) for c, y, p in rows], "PropertySplitCity string, SaleDateConverted date, SalePrice int"
+    )
+    got = {(r["city"], r["year"]): (r["sales"], r["median_price"]) for r in housing.price_by_city_of(cleaned).collect()}
+    assert got == {("A", 2020): (3, 3.0), ("B", 2020): (4, 2.5)}

@@ -59,6 +59,7 @@ CASES = [
     (housing.conform_schema, housing.CONFORM_SCHEMA_SQL),
     (housing.table_rename, housing.TABLE_RENAME_SQL),
     (housing.bulk_load, housing.BULK_LOAD_SQL),
+    (housing.price_by_city, housing.PRICE_BY_CITY_SQL),
     (movies.prepare, movies.PREPARE_SQL),
     (movies.companies, movies.COMPANIES_SQL),
     (movies.top_grossing, movies.TOP_GROSSING_SQL),
