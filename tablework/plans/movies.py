@@ -24,6 +24,8 @@ from tablework.operators.correlation import (
     spearman_pairs_approx,
 )
 from tablework.operators.encoding import encode_categories
+from tablework.operators.keys import join_on
+from tablework.operators.median import grouped_median
 from tablework.operators.profile import describe_columns, null_profile, null_profile_sql
 from tablework.operators.regression import fit_band, linear_fit, scatter_bins
 from tablework.runtime import run_folder
@@ -181,6 +183,24 @@ def kendall(spark: SparkSession, base: str) -> DataFrame:
     return kendall_pairs(_floats_to_null(prepared(spark, base)), NUMERIC_FEATURES)
 
 
+def genre_profile_of(prep: DataFrame) -> DataFrame:
+    """``genre, films, mean_score, median_gross`` per genre of the prepared catalogue.
+
+    ``films`` counts all rows, repeats included; the mean skips missing
+    scores; the median of the zero-filled gross is exact.
+    """
+    films = prep.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("films"), F.avg(nan_to_null("score")).alias("mean_score")
+    )
+    median = grouped_median(prep, ["genre"], "gross", out="median_gross").drop("n")
+    return join_on(films, median, ["genre"], "left").select("genre", "films", "mean_score", "median_gross")
+
+
+def genre_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Films, mean score and median gross per genre."""
+    return genre_profile_of(prepared(spark, base)).orderBy("genre")
+
+
 def catalogue_load_of(spark: SparkSession, csv_path: str, out_root: str) -> DataFrame:
     """Read a catalogue export (header, inferred types) and publish it as a table."""
     return publish(read_csv_inferred(spark, csv_path), out_root, "catalogue")
@@ -347,3 +367,8 @@ SELECT '{a}' AS feature_a, '{b}' AS feature_b,
 
 
 KENDALL_SQL = " UNION ALL ".join(_kendall_pair_sql(a, b) for a in NUMERIC_FEATURES for b in NUMERIC_FEATURES)
+GENRE_PROFILE_SQL = f"""
+SELECT genre, COUNT(*) AS films, AVG(CASE WHEN isnan(score) THEN NULL ELSE score END) AS mean_score,
+       quantile_cont(gross, 0.5) AS median_gross
+FROM {_PREP_SQL} GROUP BY genre
+"""

@@ -75,6 +75,7 @@ CASES = [
     (movies.correlation_study, movies.CORRELATION_STUDY_SQL),
     (movies.spearman, movies.SPEARMAN_SQL),
     (movies.kendall, movies.KENDALL_SQL),
+    (movies.genre_profile, movies.GENRE_PROFILE_SQL),
     (sales_stream.late_orders, sales.LATE_ORDERS_SQL),
     (epi_stream.global_daily, epi_stream.GLOBAL_DAILY_SQL),
     (epi_stream.running_vaccinations, epi_stream.RUNNING_VACCINATIONS_SQL),
