@@ -8,9 +8,10 @@ under which similar documents meet.
 
 Documents with equal sets are one class from the start. Classes that share a
 band are compared in two passes, neither of which lists the pairs of a group.
-First every class is checked against the smallest class of each of its bands,
-which joins almost all that belongs together. Then only classes that still lie
-in different groups although they share a band are checked against each other.
+First every class is checked against two classes of each of its bands, the
+smallest and a drawn one, which joins almost all that belongs together. Then
+only classes that still lie in different groups although they share a band are
+checked against each other, if they also share one of their rarest shingles.
 Candidates go through the collision-corrected estimate of the sketch and are
 then confirmed on the full sets.
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.llm.components import connected_components
@@ -142,6 +143,16 @@ def _sets(size: int):
     return sets
 
 
+def _listed(size: int):
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in text_runs(batch.column(1)):
+                row, value = shingles(words(data, offsets), len(offsets) - 1, size)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + first)).cast(pa.int64()), pa.array(value.view(np.int64))], ["id", "shingle"])
+
+    return listed
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +190,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .select("set_a", "set_b", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), "first.registers")
     )
     banded = classes.select("id", "registers").mapInArrow(_bands, "band long, id long")
-    lowest = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = freeze(banded.join(lowest.select("band", "low"), "band"))
+    pivots = banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.min_by("id", F.xxhash64("band", "id")).alias("drawn")
+    )
+    members = freeze(banded.join(pivots.where("n > 1").drop("n"), "band"))
 
     sizes = classes.select("id", "n")
 
@@ -197,17 +210,37 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         full = texts.join(wanted, texts.doc_id == wanted.id, "left_semi").mapInArrow(_sets(shingle_words), "id long, members binary")
         return _with_both(pairs, freeze(full), "members").mapInArrow(_confirm(percent), "a long, b long")
 
-    near = freeze(likely(members.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()))
-    best = near.groupBy("a").agg(F.max_by("b", F.struct("similarity", -F.col("b"))).alias("b"))
+    stars = members.select(F.col("id").alias("a"), F.explode(F.array("low", "drawn")).alias("b")).where("a <> b")
+    near = likely(stars.select("a", "b").distinct())
+    best = near.groupBy("a").agg(
+        F.max_by("b", F.struct("similarity", -F.col("b"))).alias("b"), F.max_by("b", F.struct(F.col("similarity") >= percent / 100, -F.col("b"))).alias("low")
+    ).select("a", F.explode(F.array_distinct(F.array("b", "low"))).alias("b"))
     links = freeze(confirmed(freeze(best)))
     groups = connected_components(links)
 
     grouped = members.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    parts = grouped.groupBy("band", "part").count().groupBy("band").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    parts = grouped.groupBy("band", "part").count().groupBy("band").agg(
+        F.max_by("part", F.struct("count", "part")).alias("main"), F.count(F.lit(1)).alias("parts")
+    )
     split = freeze(grouped.join(parts.where("parts > 1").select("band", "main"), "band"))
-    others = split.where("part <> main").select("band", F.col("id").alias("x"), F.col("part").alias("x_part"))
+    outside = broadcast_ids(split.where("part <> main").select("id").distinct())
+    listed = freeze(
+        texts.join(broadcast_ids(split.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+        .mapInArrow(_listed(shingle_words), "id long, shingle long")
+        .join(split.select("id", "part").distinct(), "id").join(sizes, "id")
+    )
+    # Documents x and y can be linked only if y has one of the rarest shingles of x, as many as
+    # x may have without y: all but percent / (100 + percent) of both sizes together, and one more.
+    often = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
+    rarest = (
+        listed.join(outside, "id", "left_semi").join(often, "shingle")
+        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle")))
+        .where((F.col("often") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
+        .select("shingle", "place", F.col("id").alias("x"), F.col("part").alias("x_part"), F.col("n").alias("x_n"))
+    )
+    spare = (100 + percent) * (F.col("x_n") - F.col("place") + 1) >= percent * (F.col("n") + F.col("x_n"))
     open_pairs = (
-        split.join(others, "band").where("part <> x_part")
+        listed.join(rarest, "shingle").where((F.col("part") != F.col("x_part")) & spare)
         .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
     )
     late = confirmed(freeze(likely(open_pairs).select("a", "b")))
