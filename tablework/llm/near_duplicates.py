@@ -253,6 +253,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that aren't near-duplicates of a document with a smaller ``doc_id``.
+
+    Documents without words stay, as they are no one's duplicates.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, percent)
+    dropped = broadcast_ids(freeze(groups.where("not kept").select("doc_id")))
+    return docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti")
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_duplicate_groups(documents(spark, base), shingle_words=2, percent=80)

@@ -88,9 +88,13 @@ class RangeHash:
         return mix((self._total[end] - self._total[start]) * self._down[start] + (end - start).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
-    """Every word of a run; ``fold_case`` treats A-Z as a-z."""
-    inside = ~IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE, longest: int | None = None) -> Words:
+    """Every word of a run, with A-Z taken as a-z.
+
+    ``between`` marks the bytes that separate words. With ``longest``, words
+    are cut after so many bytes.
+    """
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -100,8 +104,9 @@ def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Word
     last[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
-    hashes = BYTE_HASH[LOWER[data] if fold_case else data]
-    return Words(start, end, row, RangeHash(hashes)(start, end))
+    if longest:
+        end = np.minimum(end, start + longest)
+    return Words(start, end, row, RangeHash(BYTE_HASH[LOWER[data]])(start, end))
 
 
 def shingles(found: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
