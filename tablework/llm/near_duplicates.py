@@ -229,19 +229,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .mapInArrow(_listed(shingle_words), "id long, shingle long")
         .join(split.select("id", "part").distinct(), "id").join(sizes, "id")
     )
-    # Documents x and y can be linked only if y has one of the rarest shingles of x, as many as
-    # x may have without y: all but percent / (100 + percent) of both sizes together, and one more.
+    # In one common order, rarest first, the first shingle that two linked documents share is among
+    # as many of either as it may have without the other: what percent / (100 + percent) of both
+    # sizes leaves of it, and one more.
     often = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
-    rarest = (
-        listed.join(outside, "id", "left_semi").join(often, "shingle")
+    rarest = freeze(
+        listed.join(often, "shingle")
         .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle")))
         .where((F.col("often") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
-        .select("shingle", "place", F.col("id").alias("x"), F.col("part").alias("x_part"), F.col("n").alias("x_n"))
+        .select("shingle", "place", "id", "part", "n")
     )
-    spare = (100 + percent) * (F.col("x_n") - F.col("place") + 1) >= percent * (F.col("n") + F.col("x_n"))
+    asking = rarest.join(outside, "id", "left_semi").select("shingle", *[F.col(c).alias(f"x_{c}") for c in ("place", "id", "part", "n")])
+    needed = percent * (F.col("n") + F.col("x_n"))
+    in_reach = [(100 + percent) * (F.col(f"{x}n") - F.col(f"{x}place") + 1) >= needed for x in ("", "x_")]
     open_pairs = (
-        listed.join(rarest, "shingle").where((F.col("part") != F.col("x_part")) & spare)
-        .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
+        rarest.join(asking, "shingle").where((F.col("part") != F.col("x_part")) & in_reach[0] & in_reach[1])
+        .select(F.greatest("id", "x_id").alias("a"), F.least("id", "x_id").alias("b")).distinct()
     )
     late = confirmed(freeze(likely(open_pairs).select("a", "b")))
     groups = freeze(connected_components(links.union(late)))
