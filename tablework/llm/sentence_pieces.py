@@ -104,10 +104,10 @@ class Segmenter:
         best, last, size = np.full((words, length + 1), -np.inf), np.full((words, length + 1), NONE), np.ones((words, length + 1), np.int64)
         best[:, 0] = 0
         for end in range(1, length + 1):
-            key, step = np.zeros(words, np.uint64), np.uint64(1)
+            key, step = np.zeros(words, np.uint64), 1
             for n in range(1, min(end, self.longest) + 1):
-                key = key + points[:, end - n] * step
-                step = step * BASE
+                key = key + points[:, end - n] * np.uint64(step)
+                step = step * int(BASE) & 0xFFFFFFFFFFFFFFFF
                 piece = self._piece(key)
                 score = best[:, end - n] + np.where(piece >= 0, self.pieces.scores[piece], unknown if n == 1 else -np.inf)
                 better = score > best[:, end]

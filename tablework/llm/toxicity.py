@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.text import broadcast_ids, documents, text_runs, words
+from tablework.llm.text import broadcast_ids, documents, mix, text_runs, words
 
 BEGINNINGS = (4, 5)  # bytes of a word
 MOST_TERMS = 512
@@ -197,7 +197,7 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model
     empty = length == 0
     prior = float((stands_for * label)[empty].sum() + rate) / float(stands_for[empty].sum() + 1)
 
-    aside = np.arange(len(ids)) % 5 == 0  # for the calibration
+    aside = mix(ids.astype(np.uint64)) % np.uint64(5) == 0  # for the calibration
     kept = np.flatnonzero(~aside & ~empty)
     lines = np.zeros((len(kept), max(len(terms.hashes), 1)))
     in_kept = np.isin(row, kept)
