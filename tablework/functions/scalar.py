@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 # A sale date written month/day/year with one- or two-digit month and day.
-MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: ColumnLike) -> Column:

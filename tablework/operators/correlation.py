@@ -35,7 +35,10 @@ def _pairs(cols: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
 
 
-_GRAM_SCHEMA = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+_GRAM_SCHEMA = (
+    "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double, "
+    "la double, ha double, lb double, hb double"
+)
 
 
 def _gram_partials(k: int, shifts: list[float]):
@@ -43,7 +46,8 @@ def _gram_partials(k: int, shifts: list[float]):
 
     For every ordered pair (i, j) it sums, over rows where both columns are
     present, the count, the shifted values of each side, their squares and
-    their product, as five k × k matrix products per Arrow batch.
+    their product, as k × k matrix products per Arrow batch, and takes the
+    smallest and largest value of each side.
     """
     import numpy as np
     import pandas as pd
@@ -52,12 +56,17 @@ def _gram_partials(k: int, shifts: list[float]):
 
     def run(batches):
         acc = None
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shift
             m = (~np.isnan(x)).astype("float64")
             z = np.where(m > 0, x, 0.0)
             part = (m.T @ m, z.T @ m, m.T @ z, (z * z).T @ m, m.T @ (z * z), z.T @ z)
             acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+            for j in range(k):
+                both = (m > 0) & (m[:, j : j + 1] > 0)
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
         if acc is None:
             return
         ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
@@ -66,6 +75,7 @@ def _gram_partials(k: int, shifts: list[float]):
                 "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
                 "n": acc[0].ravel(), "sa": acc[1].ravel(), "sb": acc[2].ravel(),
                 "saa": acc[3].ravel(), "sbb": acc[4].ravel(), "sab": acc[5].ravel(),
+                "la": low.ravel(), "ha": high.ravel(), "lb": low.T.ravel(), "hb": high.T.ravel(),
             }
         )
 
@@ -79,20 +89,23 @@ def pearson_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     task folds its Arrow batches into masked Gram sums with NumPy (values
     shifted by the means, which keeps the sums of squares well conditioned)
     and Spark adds the k² partial sums of all tasks together. r is NULL with
-    fewer than two complete rows or a zero sum of squares.
+    fewer than two complete rows or if either side is constant over them.
     """
     cols = list(cols)
     x = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{n}") for n, c in enumerate(cols)])
     means = x.agg(*[F.avg(c) for c in x.columns]).first()
     shifts = [float(m) if m is not None else 0.0 for m in means]
     partial = x.mapInPandas(_gram_partials(len(cols), shifts), _GRAM_SCHEMA)
-    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    sums = partial.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.min(c).alias(c) for c in ("la", "lb")], *[F.max(c).alias(c) for c in ("ha", "hb")],
+    )
     n = F.col("n")
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     raw = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), raw)
+    r = F.when((n >= 2) & (F.col("la") < F.col("ha")) & (F.col("lb") < F.col("hb")) & (sxx > 0) & (syy > 0), raw)
     labels = df.sparkSession.createDataFrame(
         [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
         "i int, j int, feature_a string, feature_b string",
@@ -115,8 +128,8 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return matrix_of(pearson_long(df, cols), cols)
 
 
-def _complete_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``pair, x, y, c``: distinct complete (x, y) values per unordered pair with counts."""
+def _pair_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``pair, x, y``: the complete (x, y) values of every unordered pair, a row each."""
     cells = []
     for p, (i, j) in enumerate(_pairs(cols)):
         a, b = F.col(f"`{cols[i]}`"), F.col(f"`{cols[j]}`")
@@ -126,8 +139,12 @@ def _complete_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.struct(F.lit(p).alias("pair"), a.cast("double").alias("x"), b.cast("double").alias("y")),
             )
         )
-    long = df.select(F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("s")).select("s.*")
-    return long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    return df.select(F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("s")).select("s.*")
+
+
+def _complete_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``pair, x, y, c``: distinct complete (x, y) values per unordered pair with counts."""
+    return _pair_values(df, cols).groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
 
 
 def _expand_pairs(per_pair: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -142,12 +159,6 @@ def _expand_pairs(per_pair: DataFrame, cols: Sequence[str]) -> DataFrame:
     return F.broadcast(labels).join(per_pair, "pair", "left").select("feature_a", "feature_b", "corr")
 
 
-def _largest_pair(combos: DataFrame) -> int:
-    """Complete rows of the largest pair: a bound on every per-pair group size."""
-    top = combos.groupBy("pair").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
 def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
     """Pearson of average ranks per pair from ``pair, x, y, c``."""
     sides = (
@@ -158,8 +169,7 @@ def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
                 "pair", F.lit(1).alias("side"), F.col("y").alias("v"), "count")
         )
     )
-    bound = _largest_pair(combos)
-    ranked = prefix_before(sides, ["pair", "side"], "v", weight="count", parts=parts, max_group_rows=bound).select(
+    ranked = prefix_before(sides, ["pair", "side"], "v", weight="count", parts=parts).select(
         "pair", "side", "v", (F.col("before") + (F.col("count") + F.lit(1)) / F.lit(2.0)).alias("r")
     )
     rx = ranked.where(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("r").alias("rx"))
@@ -178,50 +188,9 @@ def _weighted_rank_corr(combos: DataFrame, parts: int | None) -> DataFrame:
     return sums.select("pair", corr.alias("corr"))
 
 
-def _rank_corr_counter():
-    """A grouped-map function: Spearman rho of one pair from its (x, y, c) cells (shipped by value)."""
-
-    def rho(pdf):
-        import numpy as np
-        import pandas as pd
-
-        c = pdf["c"].to_numpy().astype("float64")
-        n = c.sum()
-
-        def ranks(v):
-            order = pd.DataFrame({"v": v, "c": c}).groupby("v", sort=True)["c"].sum()
-            before = order.cumsum() - order
-            avg = before + (order + 1) / 2
-            return avg.reindex(v).to_numpy()
-
-        corr = None
-        if n >= 2:
-            m = (n + 1) / 2
-            dx = ranks(pdf["x"].to_numpy()) - m
-            dy = ranks(pdf["y"].to_numpy()) - m
-            sxx, syy, sxy = (c * dx * dx).sum(), (c * dy * dy).sum(), (c * dx * dy).sum()
-            if sxx > 0 and syy > 0:
-                corr = float(np.clip(sxy / np.sqrt(sxx * syy), -1.0, 1.0))
-        return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "corr": [corr]})
-
-    return rho
-
-
-# Pairs with at most this many complete rows are ranked inside one task.
-SPEARMAN_TASK_ROWS = 200_000
-
-
 def spearman_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Spearman rho for every ordered pair of ``cols`` (ranks taken within complete rows).
-
-    A pair whose complete rows fit one task is ranked there; larger pairs get
-    their average ranks from the distributed prefix sum.
-    """
-    combos = freeze(_complete_pairs(df, cols))
-    if _largest_pair(combos) <= SPEARMAN_TASK_ROWS:
-        per_pair = combos.groupBy("pair").applyInPandas(_rank_corr_counter(), "pair int, corr double")
-        return _expand_pairs(per_pair, cols)
-    return _expand_pairs(_weighted_rank_corr(combos, parts), cols)
+    """Spearman rho for every ordered pair of ``cols`` (ranks taken within complete rows)."""
+    return _expand_pairs(_weighted_rank_corr(freeze(_complete_pairs(df, cols)), parts), cols)
 
 
 def spearman_pairs_approx(
@@ -257,8 +226,8 @@ def spearman_pairs_approx(
     )
     combos = _complete_pairs(coded, cols)
     approx = _weighted_rank_corr(combos, None)
-    exact_defined = _complete_pairs(df, cols).groupBy("pair").agg(
-        ((F.sum("c") >= 2) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("ok")
+    exact_defined = _pair_values(df, cols).groupBy("pair").agg(
+        ((F.count(F.lit(1)) >= 2) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("ok")
     )
     per_pair = approx.join(exact_defined, "pair").select(
         "pair", F.when(F.col("ok"), F.col("corr")).alias("corr")
@@ -266,59 +235,6 @@ def spearman_pairs_approx(
     return _expand_pairs(per_pair, cols)
 
 
-# Pairs with at most this many complete rows get their discordant pairs
-# counted inside one task; larger pairs use the distributed bit decomposition.
-KENDALL_TASK_ROWS = 200_000
-
-
-def _discordant_counter():
-    """A grouped-map function counting one pair's discordant pairs (shipped to workers by value)."""
-
-    def count(pdf):
-        """Discordant pairs of one pair's distinct (x, y) cells with counts ``c``.
-
-        Cells are taken in x order; each run of equal x is first counted against
-        all cells of strictly smaller x (how many of them have a strictly larger
-        y, from a Fenwick tree over the ranks of y weighted by the cell counts)
-        and only then added to the tree, so pairs tied in x or in y never count.
-        """
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values(["x", "y"], kind="mergesort")
-        ys = np.searchsorted(np.unique(pdf["y"].to_numpy()), pdf["y"].to_numpy()) + 1
-        cs = pdf["c"].to_numpy().astype("int64")
-        xs = pdf["x"].to_numpy()
-        size = int(ys.max()) if len(ys) else 0
-        tree = [0] * (size + 1)
-        seen = 0
-        total = 0
-        i = 0
-        n = len(ys)
-        while i < n:
-            j = i
-            while j < n and xs[j] == xs[i]:
-                j += 1
-            for k in range(i, j):
-                r = int(ys[k])
-                below = 0
-                while r > 0:
-                    below += tree[r]
-                    r -= r & -r
-                total += int(cs[k]) * (seen - below)
-            for k in range(i, j):
-                r = int(ys[k])
-                while r <= size:
-                    tree[r] += int(cs[k])
-                    r += r & -r
-                seen += int(cs[k])
-            i = j
-        return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "d": [total]})
-
-
-    return count
-
-
 def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None) -> DataFrame:
     """Kendall tau-b for every ordered pair of ``cols`` over complete rows."""
     combos = freeze(_complete_pairs(df, cols))
@@ -330,11 +246,7 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None)
     n1 = xs.groupBy("pair").agg(half(F.col("cx")).cast("long").alias("n1"))
     n2 = ys.groupBy("pair").agg(half(F.col("cy")).cast("long").alias("n2"))
     n3 = combos.groupBy("pair").agg(half(F.col("c")).cast("long").alias("n3"), F.sum("c").alias("n"))
-    bound = _largest_pair(combos)
-    if bound <= KENDALL_TASK_ROWS:
-        disc = combos.groupBy("pair").applyInPandas(_discordant_counter(), "pair int, d long")
-        return _tau_b(n1, n2, n3, disc, cols)
-    codes = dense_codes(xs, ["pair"], "x", parts=parts, max_group_rows=bound).select(
+    codes = dense_codes(xs, ["pair"], "x", parts=parts).select(
         "pair", "x", F.col("code").alias("rx"))
     top = codes.agg(F.max("rx")).first()[0]
     bits = max(1, int(top).bit_length()) if top is not None else 1
@@ -349,7 +261,7 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None)
         F.sum(F.when(F.col("bit") == 0, F.col("c")).otherwise(F.lit(0))).alias("c0"),
         F.sum(F.when(F.col("bit") == 1, F.col("c")).otherwise(F.lit(0))).alias("c1"),
     ).withColumn("neg_y", -F.col("y"))
-    above = prefix_before(cells, ["pair", "b", "g"], "neg_y", weight="c0", parts=parts, max_group_rows=bound)
+    above = prefix_before(cells, ["pair", "b", "g"], "neg_y", weight="c0", parts=parts)
     disc = above.groupBy("pair").agg(F.sum(F.col("c1") * F.col("before")).alias("d"))
     return _tau_b(n1, n2, n3, disc, cols)
 

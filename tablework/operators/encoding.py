@@ -11,10 +11,6 @@ from pyspark.sql import types as T
 from tablework.operators.ranking import dense_codes
 from tablework.runtime import freeze
 
-# Dictionaries up to this many entries are broadcast to the tasks of the big
-# side; larger ones are joined with a shuffle.
-DICTIONARY_BROADCAST_ROWS = 500_000
-
 
 def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -42,14 +38,11 @@ def encode_categories(df: DataFrame, cols: Sequence[str] | None = None, parts: i
     """
     cols = list(cols) if cols is not None else text_columns(df)
     dictionaries = freeze(category_dictionaries(df, cols, parts))
-    sizes = {r["column"]: r["count"] for r in dictionaries.groupBy("column").count().collect()}
     out = df
     for c in cols:
         d = dictionaries.where(F.col("column") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").cast("int").alias(f"__code_{c}")
         )
-        if sizes.get(c, 0) <= DICTIONARY_BROADCAST_ROWS:
-            d = F.broadcast(d)
         out = out.join(d, out[f"`{c}`"] == d[f"__v_{c}"], "left")
     return out.select(
         *[

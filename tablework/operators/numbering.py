@@ -4,35 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.keys import join_on
 from tablework.operators.ranking import prefix_before
-from tablework.runtime import bounded_broadcast
 
-# Groups with more rows than this are numbered by the distributed prefix sum
-# instead of a window; a window sorts a whole group inside one task.
-HOT_GROUP_ROWS = 1_000_000
 
-
-def number_within(
-    df: DataFrame, keys: Sequence[str], order: str, out: str = "row_num", hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def number_within(df: DataFrame, keys: Sequence[str], order: str, out: str = "row_num") -> DataFrame:
     """Add ``out``: the 1-based position of each row in its group ordered by ``order``.
 
-    NULL keys form one group. ``order`` must be unique within a group. Group
-    sizes are counted first (aggregated partially on each task); ordinary
-    groups are numbered by a window, and the few groups above ``hot_rows`` go
-    through ``prefix_before`` so that no task holds a whole hot group.
+    NULL keys form one group. ``order`` must be unique within a group. The
+    positions come from the distributed prefix sum, so no task holds a whole
+    group and ``df`` is computed once.
     """
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(order)
-    hot = df.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
-    if hot.limit(1).count() == 0:
-        return df.withColumn(out, F.row_number().over(w))
-    hot = bounded_broadcast(hot)
-    cold = join_on(df, hot, keys, "left_anti").withColumn(out, F.row_number().over(w))
-    warm = join_on(df, hot, keys, "left_semi")
-    warm = prefix_before(warm, keys, order).withColumn(out, (F.col("before") + 1).cast("int")).drop("before")
-    return cold.unionByName(warm)
+    return prefix_before(df, keys, order).withColumn(out, (F.col("before") + 1).cast("int")).drop("before")

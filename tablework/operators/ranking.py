@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.keys import join_on
-from tablework.runtime import bounded_broadcast, freeze
+from tablework.runtime import freeze
 
 
 def _parts(df: DataFrame, parts: int | None) -> int:
@@ -26,44 +26,15 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-# Groups with more rows than this take the range-partitioned path; smaller
-# groups are summed by a window inside one task.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def prefix_before(
-    df: DataFrame,
-    group: Sequence[str],
-    order: str,
-    weight: str | None = None,
-    parts: int | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-    max_group_rows: int | None = None,
-) -> DataFrame:
+def prefix_before(df: DataFrame, group: Sequence[str], order: str, weight: str | None = None, parts: int | None = None) -> DataFrame:
     """Add ``before``: the summed ``weight`` of rows of the same group with a smaller ``order``.
 
     ``(group, order)`` must be unique and ``order`` not NULL. With no
-    ``weight`` every row counts 1, so ``before`` is the 0-based position.
-    Group sizes are counted first; groups up to ``hot_rows`` rows use a
-    window, larger ones the range-partitioned prefix sum. A caller that knows
-    no group exceeds ``max_group_rows`` rows saves the counting when that
-    bound is within ``hot_rows``.
+    ``weight`` every row counts 1, so ``before`` is the 0-based position. The
+    input is computed once.
     """
     group = list(group)
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    hot = df.groupBy(*group).count().where(F.col("count") > hot_rows).select(*group)
-    if (max_group_rows is not None and max_group_rows <= hot_rows) or hot.limit(1).count() == 0:
-        w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", F.coalesce(F.sum(w_col).over(w), F.lit(0)).cast("long").alias("before"))
-    hot = bounded_broadcast(hot)
-    cold = join_on(df, hot, group, "left_anti")
-    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    cold = cold.select("*", F.coalesce(F.sum(w_col).over(w), F.lit(0)).cast("long").alias("before"))
-    warm = join_on(df, hot, group, "left_semi")
-    return cold.unionByName(_distributed_prefix(warm, group, order, w_col, parts))
-
-
-def _distributed_prefix(df: DataFrame, group: list[str], order: str, w_col, parts: int | None) -> DataFrame:
     staged = freeze(
         df.withColumn("__w", w_col)
         .repartitionByRange(_parts(df, parts), *[F.col(g) for g in group], F.col(order))
@@ -79,14 +50,14 @@ def _distributed_prefix(df: DataFrame, group: list[str], order: str, w_col, part
 
 
 def dense_codes(
-    values: DataFrame, group: Sequence[str], value: str, parts: int | None = None, max_group_rows: int | None = None
+    values: DataFrame, group: Sequence[str], value: str, parts: int | None = None
 ) -> DataFrame:
     """0-based position ``code`` of each distinct non-NULL ``value`` within its group.
 
     Values are compared by Spark's binary string order, i.e. by code point.
     """
     distinct = values.select(*group, value).where(F.col(value).isNotNull()).distinct()
-    ranked = prefix_before(distinct, group, value, parts=parts, max_group_rows=max_group_rows)
+    ranked = prefix_before(distinct, group, value, parts=parts)
     return ranked.withColumnRenamed("before", "code")
 
 

@@ -57,7 +57,7 @@ def fit_band(df: DataFrame, x: str, y: str, points: int = 100) -> DataFrame:
     ok = (F.col("sxx") != 0) & (F.col("n") >= 3)
     fit = F.when(ok, intercept + slope * xg)
     s2 = (F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - F.lit(2))
-    half = F.lit(Z_95) * F.sqrt(s2) * F.sqrt(F.lit(1.0) / F.col("n") + (xg - F.col("mx")) ** 2 / F.col("sxx"))
+    half = F.lit(Z_95) * F.sqrt(F.greatest(s2, F.lit(0.0))) * F.sqrt(F.lit(1.0) / F.col("n") + (xg - F.col("mx")) ** 2 / F.col("sxx"))
     return grid.select(
         F.col("point").cast("int").alias("point"),
         xg.alias("x"),

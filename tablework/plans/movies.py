@@ -32,7 +32,7 @@ from tablework.runtime import run_folder
 from tablework.sources.csv import read_csv_inferred
 from tablework.sources.schemas import RAW_DDL, column_names
 from tablework.sources.store import publish
-from tablework.sources.tables import read_table
+from tablework.sources.tables import read_table, table_path
 
 RAW = "movies"
 RAW_COLUMNS = column_names(RAW_DDL[RAW])
@@ -108,7 +108,7 @@ def null_profile_catalogue(spark: SparkSession, base: str) -> DataFrame:
 
 def describe_types(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue columns with their type names and kind (numeric or text)."""
-    return describe_columns(spark, _raw(spark, base), with_kind=True).withColumnRenamed("col_name", "column_name")
+    return describe_columns(spark, spark.read.parquet(table_path(base, RAW)), with_kind=True).withColumnRenamed("col_name", "column_name")
 
 
 def budget_gross_fit(spark: SparkSession, base: str) -> DataFrame:

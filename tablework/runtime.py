@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared working folder and size-checked broadcasts."""
+"""Session-level helpers: the shared working folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,15 +45,3 @@ def freeze(df: DataFrame) -> DataFrame:
     path = run_folder(spark, "intermediate")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on large
-    inputs; past the limit the plain DataFrame is returned and Spark (with AQE)
-    picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

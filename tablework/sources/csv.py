@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 # Field separator, quote and escape of the exports: RFC 4180 style, a quote
 # inside a quoted field is doubled. Leading and trailing spaces are data and
-# are kept both ways (Spark's writer strips them by default).
+# are kept both ways (Spark's writer strips them by default). Quoted fields may
+# hold line breaks, so a file is read by one task: keep large exports in many files.
 CSV_OPTIONS = {
     "sep": ",", "quote": '"', "escape": '"', "header": "true",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
@@ -59,7 +61,7 @@ def load_csv(
 
     Fields end at ``sep``, may be enclosed in ``quote`` (a doubled quote
     inside stands for one), records end at ``line_sep`` and the first record
-    is skipped as a header. The files are split across tasks.
+    is skipped as a header. Each file is read by one task.
     """
     return read_csv(
         spark, path, schema, sep=sep, quote=quote, escape=quote, lineSep=line_sep,

@@ -12,15 +12,14 @@ def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
                  files_per_trigger: int = 1) -> DataFrame:
     """Files of raw table ``name`` in ``folder`` as a stream, oldest file first.
 
-    ``glob`` selects the table's files among others in the folder (by default
-    the single file ``<name>.parquet``).
+    The table is one file ``<name>.parquet`` or a folder of that name. With
+    ``glob`` its files are instead those in ``folder`` whose names match.
     """
-    return (
-        spark.readStream.schema(raw_schema(name))
-        .option("pathGlobFilter", glob or f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(raw_schema(name)).option("maxFilesPerTrigger", files_per_trigger)
+    if glob:
+        return stream.option("pathGlobFilter", glob).parquet(folder)
+    # A path with a pattern may name a file as well as a folder of files.
+    return stream.parquet(f"{folder}/{name}.parque[t]")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -162,25 +162,23 @@ def test_recode_vacant(spark):
     assert got == ["Yes", "No", "Yes", "maybe", None, "Y "]
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 1])
-def test_duplicates_with_null_keys_partition_the_input(spark, hot_rows):
+def test_duplicates_with_null_keys_partition_the_input(spark):
     rows = [(i, "P", None, 5, "d", "L") for i in (3, 1, 2)] + [(9, "Q", "x", 1, "d", "L")]
     df = spark.createDataFrame(
         rows, "UniqueID long, ParcelID string, PropertyAddress string, SalePrice int, SaleDate string, LegalReference string"
     )
-    numbered = number_within(df, housing.DUPLICATE_KEYS, "UniqueID", hot_rows=hot_rows)
+    numbered = number_within(df, housing.DUPLICATE_KEYS, "UniqueID")
     dups = sorted(r["UniqueID"] for r in numbered.where("row_num > 1").collect())
     firsts = sorted(r["UniqueID"] for r in numbered.where("row_num = 1").collect())
     assert dups == [2, 3] and firsts == [1, 9]
 
 
-def test_prefix_before_hot_groups_match_window(spark):
+def test_prefix_before_sums_smaller_rows_of_the_group(spark):
     rows = [(g, v, (v * 7) % 5 + 1) for g in ("a", "b", None) for v in range(40)]
     df = spark.createDataFrame(rows, "g string, v int, w long")
-    cold = {(r["g"], r["v"]): r["before"] for r in prefix_before(df, ["g"], "v", "w").collect()}
-    hot = {(r["g"], r["v"]): r["before"] for r in prefix_before(df, ["g"], "v", "w", parts=7, hot_rows=5).collect()}
-    assert cold == hot
-    assert cold[("a", 0)] == 0 and cold[("a", 2)] == rows[0][2] + rows[1][2]
+    for parts in (1, 7):
+        got = {(r["g"], r["v"]): r["before"] for r in prefix_before(df, ["g"], "v", "w", parts=parts).collect()}
+        assert got == {(g, v): sum(w for h, u, w in rows if h == g and u < v) for g, v, _ in rows}
 
 
 def test_encode_categories_codes(spark):
@@ -279,4 +277,4 @@ def test_median_price_by_city_odd_and_even(spark):
         [(c, D(f"{y}-06-01"), p) for c, y, p in rows], "PropertySplitCity string, SaleDateConverted date, SalePrice int"
     )
     got = {(r["city"], r["year"]): (r["sales"], r["median_price"]) for r in housing.price_by_city_of(cleaned).collect()}
-    assert got == {("A", 2020): (3, 3.0), ("B", 2020): (4, 2.5)}
+    assert got == {("A", 2020): (3, 3.0), ("B", 2020): (4, 2.5), ("B", 2021): (1, None)}

@@ -44,33 +44,15 @@ def _same(a, b):
 
 
 @SETTINGS
-@given(pairs, st.booleans())
-def test_kendall_matches_brute_force(spark, rows, in_task):
-    from tablework.operators import correlation
-
-    saved = correlation.KENDALL_TASK_ROWS
-    correlation.KENDALL_TASK_ROWS = saved if in_task else -1
-    try:
-        df = spark.createDataFrame(rows, "x long, y long")
-        assert _same(_corr(kendall_pairs(df, ["x", "y"])), _brute_kendall(rows))
-    finally:
-        correlation.KENDALL_TASK_ROWS = saved
+@given(pairs)
+def test_kendall_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "x long, y long")
+    assert _same(_corr(kendall_pairs(df, ["x", "y"])), _brute_kendall(rows))
 
 
 @SETTINGS
-@given(pairs, st.booleans())
-def test_spearman_and_pearson_match_pandas(spark, rows, in_task):
-    from tablework.operators import correlation
-
-    saved = correlation.SPEARMAN_TASK_ROWS
-    correlation.SPEARMAN_TASK_ROWS = saved if in_task else -1
-    try:
-        _check_spearman_and_pearson(spark, rows)
-    finally:
-        correlation.SPEARMAN_TASK_ROWS = saved
-
-
-def _check_spearman_and_pearson(spark, rows):
+@given(pairs)
+def test_spearman_and_pearson_match_pandas(spark, rows):
     df = spark.createDataFrame(rows, "x long, y long")
     pdf = pd.DataFrame(rows, columns=["x", "y"], dtype="float64")
     complete = pdf.dropna()

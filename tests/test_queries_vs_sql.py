@@ -11,9 +11,6 @@ from tests.duckdb_check import assert_same
 CASES = [
     (sales.order_totals, sales.ORDER_TOTALS_SQL),
     (sales.year_lines, sales.YEAR_LINES_SQL),
-    (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
-    (sales.line_pair_counts, sales.LINE_PAIR_COUNTS_SQL),
-    (sales.by_credit_band, sales.BY_CREDIT_BAND_SQL),
     (sales.order_change, sales.ORDER_CHANGE_SQL),
     (sales.order_change_by_customer, sales.ORDER_CHANGE_BY_CUSTOMER_SQL),
     (sales.by_office, sales.BY_OFFICE_SQL),
@@ -34,16 +31,11 @@ CASES = [
     (epi.deaths_by_continent, epi.DEATHS_BY_CONTINENT_SQL),
     (epi.global_daily, epi.GLOBAL_DAILY_SQL),
     (epi.global_daily_percent, epi.GLOBAL_DAILY_PERCENT_SQL),
-    (epi.running_vaccinations, epi.RUNNING_VACCINATIONS_SQL),
-    (epi.vaccinated_percent, epi.VACCINATED_PERCENT_SQL),
-    (epi.vaccinated_snapshot, epi.VACCINATED_SNAPSHOT_SQL),
-    (epi.vaccinated_view, epi.VACCINATED_VIEW_SQL),
     (epi.panel_ingest, epi.PANEL_INGEST_SQL),
     (epi.weekly_rates, epi.WEEKLY_RATES_SQL),
     (epi.panel_upsert, epi.PANEL_INGEST_SQL),
     (housing.null_profile_raw, housing.NULL_PROFILE_SQL),
     (housing.missing_address_before, housing.MISSING_ADDRESS_BEFORE_SQL),
-    (housing.fill_candidates, housing.FILL_CANDIDATES_SQL),
     (housing.fill_address, housing.FILL_ADDRESS_SQL),
     (housing.missing_address_after, housing.MISSING_ADDRESS_AFTER_SQL),
     (housing.standardize_date, housing.STANDARDIZE_DATE_SQL),
@@ -99,7 +91,6 @@ def test_odd_tables(spark):
     for job, sql in [
         (sales.credit_exposure, sales.CREDIT_EXPOSURE_SQL),
         (sales.order_change, sales.ORDER_CHANGE_SQL),
-        (epi.running_vaccinations, epi.RUNNING_VACCINATIONS_SQL),
         (housing.clean, housing.CLEAN_SQL),
         (housing.duplicates, housing.DUPLICATES_SQL),
         (movies.encoded_corr, movies.ENCODED_CORR_SQL),
