@@ -2,7 +2,6 @@
 
 from tablework.functions.scalar import (
     add_days,
-    band,
     delimited_part,
     fill_missing,
     nan_to_null,

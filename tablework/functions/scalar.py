@@ -6,8 +6,6 @@ inside whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,15 +81,3 @@ def to_int64(c: ColumnLike) -> Column:
 def round_half_even(c: ColumnLike, scale: int = 0) -> Column:
     """Round half to even, as Python's ``round`` does."""
     return F.bround(_col(c), scale)
-
-
-def band(branches: Sequence[tuple[Column, str]], default: str) -> Column:
-    """The label of the first branch whose condition holds, else ``default``.
-
-    ``branches`` are ``(condition, label)`` pairs evaluated in order, so
-    overlapping ranges go to the earlier branch.
-    """
-    expr = None
-    for cond, label in branches:
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

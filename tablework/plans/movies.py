@@ -209,10 +209,11 @@ def catalogue_load_of(spark: SparkSession, csv_path: str, out_root: str) -> Data
 def correlation_study_of(catalogue: DataFrame, out_root: str, threshold: float = 0.5) -> DataFrame:
     """The whole study on one read of the catalogue; returns the strong pairs.
 
-    Writes the null profile, the prepared table, the fit line, the numeric
-    and encoded matrices and the strong pairs. Later steps read the published
-    prepared table, so the catalogue itself is read once.
+    Writes the catalogue, the null profile, the prepared table, the fit line,
+    the numeric and encoded matrices and the strong pairs. All later steps read
+    published tables, so the delivered catalogue itself is read once.
     """
+    catalogue = publish(catalogue, out_root, "catalogue")
     publish(null_profile(catalogue, nan_is_missing=True), out_root, "null_profile")
     prep = publish(prepare_of(catalogue), out_root, "prepared")
     publish(linear_fit(prep, "budget", "gross"), out_root, "fit_line")
