@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablework.functions.scalar import round_half_even
+
 NUMERIC_TYPES = (T.NumericType, T.BooleanType)
 
 
@@ -26,7 +28,7 @@ def null_profile(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
     """
     n = F.count(F.lit(1))
     shares = [
-        F.bround(F.sum(is_missing(df, c, nan_is_missing).cast("long")) / n * F.lit(100.0)).cast("int").alias(f"p{i}")
+        round_half_even(F.sum(is_missing(df, c, nan_is_missing).cast("long")) / n * F.lit(100.0)).cast("int").alias(f"p{i}")
         for i, c in enumerate(df.columns)
     ]
     one = df.agg(*shares)

@@ -1,7 +1,7 @@
 """Positions in a global order without gathering a group in one task.
 
 ``prefix_before`` is the distributed prefix sum behind dictionary codes,
-average ranks and row numbers of very large groups. Rows are range-partitioned
+row numbers and medians. Rows are range-partitioned
 on (group, order) so that a group larger than one task spreads over several
 contiguous partitions; the split is materialised once, so the sampled
 boundaries are fixed. Each partition sums its own rows, a small table of
@@ -59,12 +59,3 @@ def dense_codes(
     distinct = values.select(*group, value).where(F.col(value).isNotNull()).distinct()
     ranked = prefix_before(distinct, group, value, parts=parts)
     return ranked.withColumnRenamed("before", "code")
-
-
-def average_ranks(values: DataFrame, group: Sequence[str], value: str, parts: int | None = None) -> DataFrame:
-    """``group, value, count, rank`` with tied values sharing their average 1-based rank."""
-    counts = values.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("count"))
-    ranked = prefix_before(counts, group, value, weight="count", parts=parts)
-    return ranked.select(
-        *group, value, "count", (F.col("before") + (F.col("count") + F.lit(1)) / F.lit(2.0)).alias("rank")
-    )

@@ -26,7 +26,7 @@ from tablework.operators.correlation import (
 from tablework.operators.encoding import encode_categories
 from tablework.operators.keys import join_on
 from tablework.operators.median import grouped_median
-from tablework.operators.profile import describe_columns, null_profile, null_profile_sql
+from tablework.operators.profile import describe_columns, null_profile, null_profile_sql, select_by_type
 from tablework.operators.regression import fit_band, linear_fit, scatter_bins
 from tablework.runtime import run_folder
 from tablework.sources.csv import read_csv_inferred
@@ -127,7 +127,9 @@ def scatter_bins_job(spark: SparkSession, base: str, bins: int = 50) -> DataFram
 
 
 def numeric_corr_of(prep: DataFrame) -> DataFrame:
-    return pearson_matrix(_floats_to_null(prep), NUMERIC_FEATURES)
+    """Pearson correlations between all numeric columns."""
+    numbers = select_by_type(_floats_to_null(prep), "numeric")
+    return pearson_matrix(numbers, numbers.columns)
 
 
 def numeric_corr(spark: SparkSession, base: str) -> DataFrame:

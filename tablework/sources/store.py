@@ -2,15 +2,17 @@
 
 A job never overwrites or deletes what an earlier run wrote. Each publish of a
 table writes a new version folder ``<root>/<name>/v=<n>``; Spark's ``_SUCCESS``
-marker makes a version visible only once it is complete, and readers take the
-newest complete version. Rerunning a job therefore replaces its output for
-every reader, and a run that dies half-way leaves the previous version intact.
+marker makes a version visible only once it is complete, and a run that
+dies half-way leaves earlier ones intact. A version is either the whole table
+(``publish``) or the batches added to a log (``append_batches``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablework.operators.keys import join_on
+
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,33 +32,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small metadata file so that it appears complete or not at all.
-
-    The bytes go to a hidden staging name next to ``path`` and are then renamed
-    into place; an existing ``path`` is never replaced.
-    """
-    fs, target = _fs(spark, path)
-    jvm = spark._jvm
-    staging = jvm.org.apache.hadoop.fs.Path(target.getParent(), "_staging-" + target.getName())
-    out = fs.create(staging, False)
-    try:
-        out.write(bytearray(data))
-    finally:
-        out.close()
-    if not fs.rename(staging, target):
-        raise FileExistsError(path)
-
-
-def read_small_file(spark: SparkSession, path: str) -> bytes:
-    fs, source = _fs(spark, path)
-    stream = fs.open(source)
-    try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-    finally:
-        stream.close()
-
-
 def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
     out = []
     for child in list_children(spark, f"{root}/{name}"):
@@ -65,30 +40,35 @@ def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest complete version of table ``name``, or None."""
-    for v in reversed(_versions(spark, root, name)):
-        path = f"{root}/{name}/v={v:06d}"
-        if exists(spark, path + "/_SUCCESS"):
-            return path
-    return None
+def _complete(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of the complete versions of table ``name``, oldest first."""
+    paths = [f"{root}/{name}/v={v:06d}" for v in _versions(spark, root, name)]
+    return [path for path in paths if exists(spark, path + "/_SUCCESS")]
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return the stored rows."""
     spark = df.sparkSession
     versions = _versions(spark, root, name)
     path = f"{root}/{name}/v={(versions[-1] + 1 if versions else 1):06d}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete version of table ``name``."""
-    path = latest_version_path(spark, root, name)
-    if path is None:
-        raise FileNotFoundError(f"no complete version of {name} below {root}")
-    return spark.read.parquet(path)
+def append_batches(rows: DataFrame, batch: str, root: str, name: str) -> DataFrame:
+    """Add the batches of ``rows`` that log ``name`` does not hold yet; return the whole log.
+
+    The column ``batch`` names the batch of a row and is stored with it, so the
+    log itself records which batches were applied. All new batches are appended
+    in one write whose cost follows their size: nothing stored is read but that
+    one column, nothing is rewritten, and rows stay in the tasks that read them.
+    A write that dies half-way stays invisible and its batches are applied by
+    the next call. Readers pick the newest version of each key.
+    """
+    spark = rows.sparkSession
+    held = _complete(spark, root, name)
+    if held:
+        applied = spark.read.schema(rows.schema).parquet(*held).select(batch).distinct()
+        rows = join_on(rows, applied, [batch], "left_anti")
+    publish(rows, root, name)
+    return spark.read.schema(rows.schema).parquet(*_complete(spark, root, name))

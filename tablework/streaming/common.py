@@ -30,6 +30,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def batch_tag(epoch_id: int) -> str:
-    """Micro-batch ids as fixed-width text, so text order is batch order."""
-    return f"{epoch_id:012d}"
+def collected(rows: DataFrame, root: str) -> DataFrame:
+    """Append the rows of a stream that arrived since the last call to a table below ``root``; return the table.
+
+    Spark's file sink logs every micro-batch, so each row is in the table once
+    however often the stream is stopped and started again.
+    """
+    table = f"{root}/sink"
+    run_available(rows.writeStream.format("parquet").option("path", table).outputMode("append"), f"{root}/checkpoint")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)

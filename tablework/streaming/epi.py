@@ -1,9 +1,9 @@
-"""Continuously maintained panel reports from arriving case and vaccination deliveries.
+"""Panel reports over case and vaccination deliveries that keep arriving.
 
-Each micro-batch is merged into a current-panel store (the greater
-``loaded_at`` wins, however late a row arrives), then the reports are
-recomputed for exactly the buckets the batch touched and committed to a
-result store. Both stores record the micro-batch they applied.
+A stream appends every delivered row to a table once. The reports take the
+current version of each (location, date) from that table, so a row may arrive
+or be restated however late. The cost of a delivery follows its own size, and
+no streaming state has to hold the panel.
 """
 
 from __future__ import annotations
@@ -13,50 +13,17 @@ from pyspark.sql import functions as F
 
 from tablework.plans import epi
 from tablework.runtime import run_folder
-from tablework.sources import segments
-from tablework.streaming.common import batch_tag, run_available, table_stream
+from tablework.streaming.common import collected, table_stream
 
-# Location buckets of the running-vaccination stores.
-LOCATION_BUCKETS = 16
 
-
-def location_bucket(buckets: int = LOCATION_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("location")), F.lit(buckets)).cast("int")
-
-
-def _applied(spark: SparkSession, root: str, tag: str) -> bool:
-    done = segments.last_batch(spark, root)
-    return done is not None and done >= tag
-
-
-def _valid(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("location").isNotNull() & F.col("date").isNotNull())
+def _current(rows: DataFrame, root: str) -> DataFrame:
+    return epi.current_panel(collected(rows.where(F.col("location").isNotNull() & F.col("date").isNotNull()), root))
 
 
 def global_daily_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None) -> DataFrame:
-    """Daily sums of new cases and deaths over countries, maintained from a delivery stream."""
-    panel_root, sums_root = f"{root}/panel", f"{root}/sums"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        session, tag = batch.sparkSession, batch_tag(epoch_id)
-        rows = _valid(batch)
-        if not _applied(session, panel_root, tag):
-            epi.merge_into_panel(rows, panel_root, tag)
-        if not _applied(session, sums_root, tag):
-            touched = segments.touched_buckets(rows.withColumn(segments.BUCKET, epi.month_bucket()))
-            panel = segments.read_current(session, panel_root, touched)
-            if panel is None:
-                sums = rows.limit(0).select("date", F.lit(0).alias("total_cases"), F.lit(0).alias("total_deaths"))
-            else:
-                sums = epi._global_sums(panel)
-            segments.commit(sums.withColumn(segments.BUCKET, epi.month_bucket()), sums_root, tag, touched)
-
-    stream = table_stream(spark, folder, "epi_deaths", glob)
-    run_available(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    current = segments.read_current(spark, sums_root)
-    if current is None:
-        return spark.createDataFrame([], "date date, total_cases bigint, total_deaths bigint")
-    return current.select("date", "total_cases", "total_deaths").orderBy("date")
+    """Daily sums of new cases and deaths over countries, from all deliveries so far."""
+    panel = _current(table_stream(spark, folder, "epi_deaths", glob), root)
+    return epi.global_daily_of(panel).drop("deathpercentage")
 
 
 def global_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -64,49 +31,16 @@ def global_daily(spark: SparkSession, base: str) -> DataFrame:
     return global_daily_stream(spark, base, run_folder(spark, "epi_global_daily_stream"))
 
 
-def _running(panel: DataFrame) -> DataFrame:
-    w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return panel.select(
-        "location", "date", "new_vaccinations",
-        F.sum("new_vaccinations").over(w).alias("rolling_vaccinations"),
-        segments.BUCKET,
-    )
-
+def running_vaccinations_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None) -> DataFrame:
+    """Running vaccinations per location and day, from all deliveries so far.
 
-def running_vaccinations_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None,
-                                buckets: int = LOCATION_BUCKETS) -> DataFrame:
-    """Running vaccinations per location and day, maintained from a delivery stream.
-
-    A late or restated row changes the totals of its location from its date
-    on; the totals of every location in the touched buckets are recomputed
-    from the current panel (at most one row per day each).
+    The window runs per location over at most one row per day.
     """
-    panel_root, run_root = f"{root}/panel", f"{root}/running"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        session, tag = batch.sparkSession, batch_tag(epoch_id)
-        rows = _valid(batch)
-        if not _applied(session, panel_root, tag):
-            epi.merge_into_panel(rows, panel_root, tag, bucket=location_bucket(buckets))
-        if not _applied(session, run_root, tag):
-            touched = segments.touched_buckets(rows.withColumn(segments.BUCKET, location_bucket(buckets)))
-            panel = segments.read_current(session, panel_root, touched)
-            out = _running(panel) if panel is not None else None
-            if out is None:
-                out = rows.limit(0).select(
-                    "location", "date", "new_vaccinations", F.col("new_vaccinations").alias("rolling_vaccinations"),
-                    F.lit(0).alias(segments.BUCKET),
-                )
-            segments.commit(out, run_root, tag, touched)
-
-    stream = table_stream(spark, folder, "epi_vaccinations", glob)
-    run_available(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    current = segments.read_current(spark, run_root)
-    if current is None:
-        return spark.createDataFrame(
-            [], "location string, date date, new_vaccinations bigint, rolling_vaccinations bigint"
-        )
-    return current.select("location", "date", "new_vaccinations", "rolling_vaccinations").orderBy("location", "date")
+    panel = _current(table_stream(spark, folder, "epi_vaccinations", glob), root)
+    so_far = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return panel.select(
+        "location", "date", "new_vaccinations", F.sum("new_vaccinations").over(so_far).alias("rolling_vaccinations")
+    ).orderBy("location", "date")
 
 
 def running_vaccinations(spark: SparkSession, base: str) -> DataFrame:

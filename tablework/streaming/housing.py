@@ -7,17 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.plans.housing import DUPLICATE_KEYS, RAW_COLUMNS
 from tablework.runtime import run_folder
-from tablework.sources import segments
-from tablework.streaming.common import batch_tag, run_available, table_stream
-
-# Key buckets of the store of first sales.
-KEY_BUCKETS = 16
-
-
-def key_bucket(buckets: int = KEY_BUCKETS):
-    """A stable hash of the raw sale record (NULL parts hash consistently)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in DUPLICATE_KEYS]), F.lit(buckets)).cast("int")
-
+from tablework.streaming.common import collected, table_stream
 
 def first_of_keys(rows: DataFrame) -> DataFrame:
     """Per raw sale record (NULLs equal), the row with the lowest UniqueID."""
@@ -28,33 +18,14 @@ def first_of_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_sales_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None,
-                       buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Maintain the lowest-UniqueID row of each raw sale record from a stream of extract rows.
+def first_sales_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None) -> DataFrame:
+    """The lowest-UniqueID row of each raw sale record among all extract rows so far.
 
-    The store of kept rows is the state: each micro-batch is merged with the
-    kept rows of the buckets it touches, so a lower UniqueID arriving later
-    replaces the kept row, and the merge is idempotent on replay.
+    Every row is appended to a table once; the first sales are picked when it is
+    read, so a lower UniqueID that arrives later takes the place of the kept row.
     """
-    store = f"{root}/first_sales"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        session, tag = batch.sparkSession, batch_tag(epoch_id)
-        done = segments.last_batch(session, store)
-        if done is not None and done >= tag:
-            return
-        rows = batch.withColumn(segments.BUCKET, key_bucket(buckets))
-        touched = segments.touched_buckets(rows)
-        kept = segments.read_current(session, store, touched)
-        merged = rows if kept is None else kept.unionByName(rows)
-        segments.commit(first_of_keys(merged), store, tag, touched)
-
-    stream = table_stream(spark, folder, "housing_sales", glob)
-    run_available(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    current = segments.read_current(spark, store)
-    if current is None:
-        return stream.sparkSession.read.schema(stream.schema).parquet(folder).limit(0)
-    return current.select(*RAW_COLUMNS)
+    rows = collected(table_stream(spark, folder, "housing_sales", glob), root)
+    return first_of_keys(rows).select(*RAW_COLUMNS)
 
 
 def first_sales(spark: SparkSession, base: str) -> DataFrame:

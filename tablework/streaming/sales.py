@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.plans.sales import LATE_ORDERS_SQL, late_orders_of
 from tablework.runtime import run_folder
-from tablework.streaming.common import run_available, table_stream
+from tablework.streaming.common import collected, table_stream
 
 
 def late_orders_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None,
@@ -18,10 +18,7 @@ def late_orders_stream(spark: SparkSession, folder: str, root: str, glob: str |
     stopped and restarted from its checkpoint.
     """
     stream = table_stream(spark, folder, "shop_orders", glob)
-    late = late_orders_of(stream, transit_days)
-    sink = f"{root}/sink"
-    run_available(late.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{root}/checkpoint")
-    return spark.read.schema(late.schema).parquet(sink)
+    return collected(late_orders_of(stream, transit_days), root)
 
 
 def late_orders(spark: SparkSession, base: str) -> DataFrame:

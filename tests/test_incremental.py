@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablework.plans import epi, housing, sales
 from tablework.runtime import run_folder
-from tablework.sources import segments
+from tablework.sources.store import append_batches
 from tablework.sources.tables import read_table
 from tablework.streaming import epi as epi_stream
 from tablework.streaming import housing as housing_stream
@@ -16,22 +16,24 @@ from tablework.streaming import sales as sales_stream
 from tests.duckdb_check import rows_of_spark
 
 
-def test_segment_store_keeps_latest_bucket_versions(spark):
-    root = run_folder(spark, "test_segments")
-    df = spark.createDataFrame([(1, "a", 0), (2, "b", 1)], "k int, v string, bucket int")
-    segments.commit(df, root, "1", [0, 1])
-    segments.commit(spark.createDataFrame([(1, "c", 0)], "k int, v string, bucket int"), root, "2", [0])
-    got = sorted((r["k"], r["v"]) for r in segments.read_current(spark, root).collect())
-    assert got == [(1, "c"), (2, "b")] and segments.last_batch(spark, root) == "2"
+def test_batches_are_applied_once_and_failed_writes_stay_invisible(spark):
+    root = run_folder(spark, "test_batches")
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, "b", None)], "k int, v string, batch int")
+    assert append_batches(rows, "batch", root, "log").count() == 3
+    # A write that was cut off, made up for the test: files without the marker of success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/log/v=000002")
+    more = rows.union(spark.createDataFrame([(3, "c", 10)], rows.schema))
+    got = append_batches(more, "batch", root, "log")
+    assert rows_of_spark(got) == rows_of_spark(more)
 
 
 def test_panel_upsert_resumes_and_replays(spark, small):
     raw = read_table(spark, small, "epi_deaths")
     root = run_folder(spark, "test_panel_upsert")
     early = raw.where(F.to_date("loaded_at") < F.lit("2021-01-01"))
-    epi.apply_deliveries(early, root, batches_per_commit=150)
-    epi.apply_deliveries(raw, root, batches_per_commit=150)
-    again = epi.apply_deliveries(raw, root, batches_per_commit=150)
+    assert rows_of_spark(epi.apply_deliveries(early, root, "deaths")) == rows_of_spark(epi.current_panel(early))
+    epi.apply_deliveries(raw, root, "deaths")
+    again = epi.apply_deliveries(raw, root, "deaths")
     assert rows_of_spark(again) == rows_of_spark(epi.current_panel(raw))
 
 
@@ -41,10 +43,10 @@ def test_housing_upsert_matches_clean_after_every_batch(spark, small):
     cut = lo + (hi - lo) // 2
     deliveries = raw.withColumn("batch", F.when(F.col("UniqueID") <= cut, 0).otherwise(1))
     root = run_folder(spark, "test_housing_upsert")
-    first = housing.upsert_clean_of(deliveries.where("batch = 0"), "batch", root, buckets=4)
+    first = housing.upsert_clean_of(deliveries.where("batch = 0"), "batch", root)
     assert rows_of_spark(first) == rows_of_spark(housing.clean_of(raw.where(F.col("UniqueID") <= cut)))
-    full = housing.upsert_clean_of(deliveries, "batch", root, buckets=4)
-    replay = housing.upsert_clean_of(deliveries, "batch", root, buckets=4)
+    full = housing.upsert_clean_of(deliveries, "batch", root)
+    replay = housing.upsert_clean_of(deliveries, "batch", root)
     want = rows_of_spark(housing.clean_of(raw))
     assert rows_of_spark(full) == want and rows_of_spark(replay) == want
 
@@ -106,9 +108,9 @@ def test_streams_restart_from_saved_progress(spark, small, parts):
                          "epi_vaccinations", "k", parts, work + "/v")
     root = run_folder(spark, "test_vacc_stream")
     _deliver(files, inbox, 1)
-    epi_stream.running_vaccinations_stream(spark, inbox, root, glob.format("epi_vaccinations"), buckets=4)
+    epi_stream.running_vaccinations_stream(spark, inbox, root, glob.format("epi_vaccinations"))
     _deliver(files, inbox, parts)
-    got = epi_stream.running_vaccinations_stream(spark, inbox, root, glob.format("epi_vaccinations"), buckets=4)
+    got = epi_stream.running_vaccinations_stream(spark, inbox, root, glob.format("epi_vaccinations"))
     panel = epi.current_panel(vacc)
     w = __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("location").orderBy("date")
     want = panel.select("location", "date", "new_vaccinations", F.sum("new_vaccinations").over(w).alias("r"))
@@ -119,9 +121,9 @@ def test_streams_restart_from_saved_progress(spark, small, parts):
     files = _split_files(spark, sales_raw.withColumn("neg", -F.col("UniqueID")), "housing_sales", "neg", parts, work + "/h")
     root = run_folder(spark, "test_dedupe_stream")
     _deliver(files, inbox, 1)
-    housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"), buckets=4)
+    housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"))
     _deliver(files, inbox, parts)
-    got = housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"), buckets=4)
+    got = housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"))
     assert rows_of_spark(got) == rows_of_spark(housing_stream.first_of_keys(sales_raw).select(*housing.RAW_COLUMNS))
 
 
@@ -177,6 +179,6 @@ def test_housing_upsert_moves_a_redelivered_sale(spark, small):
     moved = raw.where(F.col("UniqueID") == first_id).withColumn("ParcelID", F.lit("NEW PARCEL"))
     deliveries = raw.withColumn("batch", F.lit(0)).unionByName(moved.withColumn("batch", F.lit(1)))
     root = run_folder(spark, "test_housing_move")
-    got = housing.upsert_clean_of(deliveries, "batch", root, buckets=4)
+    got = housing.upsert_clean_of(deliveries, "batch", root)
     final = raw.where(F.col("UniqueID") != first_id).unionByName(moved)
     assert rows_of_spark(got) == rows_of_spark(housing.clean_of(final))

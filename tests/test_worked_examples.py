@@ -79,6 +79,6 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path, table,
 def test_an_upsert_resumes_after_more_than_ten_batches(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/housing_sales.parquet").limit(60)
     batches = raw.selectExpr("*", "cast(row_number() over (order by UniqueID) % 12 as int) as batch").persist()
-    housing.upsert_clean_of(batches.where("batch <= 2"), "batch", f"{tmp_path}/store", 1)
-    done = housing.upsert_clean_of(batches, "batch", f"{tmp_path}/store", 1)
+    housing.upsert_clean_of(batches.where("batch <= 2"), "batch", f"{tmp_path}/store")
+    done = housing.upsert_clean_of(batches, "batch", f"{tmp_path}/store")
     assert sorted(done.collect(), key=lambda r: r["UniqueID"]) == sorted(housing.clean_of(batches.drop("batch")).collect(), key=lambda r: r["UniqueID"])
