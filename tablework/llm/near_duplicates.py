@@ -94,8 +94,9 @@ def _sketch(size: int):
                         pa.array(sums[0]),
                         pa.array(sums[1]),
                         pa.array([line.tobytes() for line in lines], pa.binary()),
+                        batch.column(2).slice(first, rows),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "registers"],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "registers", "copy"],
                 )
 
     return sketch
@@ -174,20 +175,21 @@ def _with_both(pairs: DataFrame, data: DataFrame, column: str) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, copy`` for every row of ``docs``.
 
     Two documents are linked when at least ``percent`` per cent of their joint
     shingles are shared. ``component_id`` is the smallest ``doc_id`` reachable
     over links and ``kept`` marks that document. Words are folded to lower case
     for A-Z. A text without words has no shingles and no links. Each row is
-    grouped by its own text, also when rows share a ``doc_id``; a row without
-    ``doc_id`` is never linked and always kept, with no ``component_id``.
+    grouped by its own text, also when rows share a ``doc_id``, and ``copy``, a
+    hash of the text, tells such rows apart; a row without ``doc_id`` is never
+    linked and always kept, with no ``component_id``.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = freeze(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, registers binary"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
+    sketches = freeze(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, registers binary, copy long"))
     classes = freeze(
-        sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first"))
-        .select("set_a", "set_b", F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("n"), "first.registers")
+        sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "registers")).alias("first"))
+        .select("set_a", "set_b", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.copy", F.col("first.n_shingles").alias("n"), "first.registers")
     )
     banded = classes.select("id", "registers").mapInArrow(_bands, "band long, id long")
     pivots = banded.groupBy("band").agg(
@@ -204,10 +206,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         )
         return _with_both(fits, classes, "registers").mapInArrow(_estimate(percent), "a long, b long, similarity double")
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """``id, text`` of classes, by the document that stands for each."""
+        wanted = freeze(classes.select("id", "doc_id", "copy").join(ids, "id", "left_semi"))
+        return texts.join(broadcast_ids(wanted), ["doc_id", "copy"]).select("id", "text")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        wanted = broadcast_ids(freeze(wanted))
-        full = texts.join(wanted, texts.doc_id == wanted.id, "left_semi").mapInArrow(_sets(shingle_words), "id long, members binary")
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+        full = texts_of(wanted).mapInArrow(_sets(shingle_words), "id long, members binary")
         return _with_both(pairs, freeze(full), "members").mapInArrow(_confirm(percent), "a long, b long")
 
     stars = members.select(F.col("id").alias("a"), F.explode(F.array("low", "drawn")).alias("b")).where("a <> b")
@@ -225,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     split = freeze(grouped.join(parts.where("parts > 1").select("band", "main"), "band"))
     outside = broadcast_ids(split.where("part <> main").select("id").distinct())
     listed = freeze(
-        texts.join(broadcast_ids(split.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+        texts_of(split.select("id"))
         .mapInArrow(_listed(shingle_words), "id long, shingle long")
         .join(split.select("id", "part").distinct(), "id").join(sizes, "id")
     )
@@ -235,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     often = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
     rarest = freeze(
         listed.join(often, "shingle")
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle")))
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("id").orderBy("often", "shingle")))
         .where((F.col("often") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
         .select("shingle", "place", "id", "part", "n")
     )
@@ -248,12 +254,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     late = confirmed(freeze(likely(open_pairs).select("a", "b")))
     groups = freeze(connected_components(links.union(late)))
-    named = classes.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    smallest = freeze(groups.join(classes.select("id", "doc_id"), "id").groupBy("component").agg(F.min("doc_id").alias("smallest")))
+    reached = groups.join(broadcast_ids(smallest), "component").select("id", "smallest")
+    named = classes.join(reached, "id", "left").select("set_a", "set_b", F.coalesce("smallest", "doc_id").alias("component"))
     return sketches.join(named, ["set_a", "set_b"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
+        F.coalesce(F.col("doc_id").isNull() | (F.coalesce("component", "doc_id") == F.col("doc_id")), F.lit(True)).alias("kept"),
+        "copy",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -262,10 +272,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Documents without words stay, as they are no one's duplicates.
     """
     groups = near_duplicate_groups(docs, shingle_words, percent)
-    dropped = broadcast_ids(freeze(groups.where("not kept").select("doc_id")))
-    return docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti")
+    dropped = broadcast_ids(freeze(groups.where("not kept").select("doc_id", "copy")))
+    return docs.join(dropped, (docs.doc_id == dropped.doc_id) & (F.xxhash64(docs.text) == dropped["copy"]), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
-    return near_duplicate_groups(documents(spark, base), shingle_words=2, percent=80)
+    return near_duplicate_groups(documents(spark, base), shingle_words=2, percent=80).drop("copy")

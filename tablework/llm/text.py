@@ -153,7 +153,7 @@ def fold_ascii(text):
 def broadcast_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``ids`` for a broadcast join while they are few enough to hold in every task, else for a shuffle.
 
-    ``ids`` has one or two numeric columns, so ``most`` rows take some tens of megabytes.
+    ``ids`` has one to three numeric columns, so ``most`` rows take some tens of megabytes.
     """
     return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
 

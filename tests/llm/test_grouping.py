@@ -39,6 +39,13 @@ def test_rows_without_an_id_are_never_duplicates(spark, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_rows_that_share_an_id_are_grouped_by_their_own_texts(spark):
+    one, other = ("".join(f"{word}{n} " for n in range(60)) for word in "wv")
+    rows = [(1, one), (5, one + "more"), (5, other), (5, other), (7, other + "more")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (5, other), (5, other)]
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
