@@ -187,8 +187,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
     sketches = freeze(texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, registers binary, copy long"))
+    # Numbered in the order of doc_id, so that the smallest of a group is its earliest document.
     classes = freeze(
-        sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "registers")).alias("first"))
+        sketches.where("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "registers")).alias("first")).orderBy("first.doc_id")
         .select("set_a", "set_b", F.monotonically_increasing_id().alias("id"), "first.doc_id", "first.copy", F.col("first.n_shingles").alias("n"), "first.registers")
     )
     banded = classes.select("id", "registers").mapInArrow(_bands, "band long, id long")
