@@ -1,25 +1,25 @@
 """Scoring texts with a smoothed n-gram model of the corpus.
 
-Every training text is counted in full. Words are known by their 64-bit hash
-and each text ends with an end token. The exact count of every word, however
-rare, enters the scores; contexts are modelled for the frequent part:
-
-* the vocabulary of contexts holds the words that make up more than one in
-  ``VOCABULARY`` of all tokens, so it has fewer than that many words;
-* an n-gram is kept if it makes up more than one in ``NGRAMS`` of all tokens.
-
-These limits are shares of the corpus, so the model has a fixed largest size,
-whatever it was trained on, and can be sent to every task. It is a trie with
-one Elias-Fano sequence per order. An n-gram's key joins the position of its
-context on the level above with the rank of its last word among the words that
-follow the shorter context, which keeps keys small and makes a search a
-successor search in one monotone sequence. Probabilities and back-off weights
-are smoothed by absolute discounting and kept as 16-bit logarithms.
+Every n-gram of the training texts is counted and kept, however rare, so the
+model grows with the corpus. It is never held in one place. The texts are cut
+into units of some hundred thousand tokens. Each unit sends its distinct
+n-grams to the shards of the model, every shard adds up what all units have
+counted, and the totals go back to the units that asked, where the texts are
+scored.
+
+An n-gram is a context and the word that follows it, both known by hashes. The
+shards are ranges of this pair, with limits drawn from the texts, so that a
+context with very many followers is spread over several shards. Each of these
+returns its part of the context's totals.
+
+Probabilities are smoothed by absolute discounting: what an n-gram's count is
+cut by goes to the shorter context. Single words have add-one probabilities.
+Each text ends with an end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,31 +27,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.elias_fano import EliasFano
-from tablework.llm.text import RowNumbers, documents, mix, text_runs, words
+from tablework.llm.text import BASE, RowNumbers, documents, mix, text_runs, words
 from tablework.runtime import freeze
 
 ORDER = 3
-VOCABULARY = 20_000
-NGRAMS = 1_000_000
-FREQUENT = 2_000_000  # words above one in so many tokens have their counts in every task
 DISCOUNT = 0.75
-STEPS = 4096  # of the 16-bit logarithms, per power of ten
+UNIT_BYTES = 3 << 20
+SHARD = 1_000_000  # n-grams of the texts for each shard, repeated ones included
+SAMPLED_UNITS = 64
+SAMPLE = 2_000  # n-grams of each sampled unit
+CONTEXT_BITS = 56  # of a context's hash
+FOLLOWER_BITS = 40  # of a word's hash, to tell the followers of one context apart
 END = mix(np.array([0xE4D], np.uint64))[0]
-
-
-class Level(NamedTuple):
-    """N-grams of one order in the order of their keys."""
-
-    keys: EliasFano
-    width: int
-    probability: np.ndarray
-    backoff: np.ndarray
-
-
-def quantised(value: np.ndarray) -> np.ndarray:
-    """Probabilities as 16-bit negative logarithms."""
-    return np.minimum(np.rint(-np.log10(np.maximum(value, 1e-15)) * STEPS), 65535).astype(np.uint16)
+UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, vocabulary binary, codes binary"
+ASKED = "shard int, unit long, contexts binary, fans binary, followers binary, counts binary"
+ANSWER = "shard int, unit long, totals binary, fans binary, counts binary"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,113 +56,125 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(np.arange(rows), count), hashes
 
 
-def _positions(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in ``sorted_values``, -1 where it is missing."""
-    if not len(sorted_values):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return np.where(sorted_values[at] == values, at, -1)
-
-
-class Trie:
-    """The levels above single words, and the vocabulary that they build on."""
-
-    def __init__(self, vocabulary: np.ndarray, counts: np.ndarray):
-        self.vocabulary, self.levels = vocabulary, []
-        self.counts = counts  # of the contexts on the highest level so far; used while building
-        self.backoff = np.zeros(len(vocabulary), np.uint16)
-
-    def positions(self, ids: np.ndarray, same: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level from single words up: position of the n-gram that ends at each token, -1 if unknown, and its rank among its siblings."""
-        position, rank = ids, ids
-        yield position, rank
-        for k, level in enumerate(self.levels):
-            context = np.concatenate([[-1], position[:-1]])
-            context[~same] = -1
-            known = np.flatnonzero((context >= 0) & (rank >= 0))
-            key = context[known] * self._fan(k) + rank[known]
-            at, found = level.keys.rank(key)
-            first, _ = level.keys.rank(context[known] * self._fan(k))
-            position, rank = np.full(len(ids), -1), np.full(len(ids), -1)
-            position[known[found]] = at[found]
-            rank[known[found]] = at[found] - first[found]
-            yield position, rank
-
-    def _fan(self, level: int) -> int:
-        """Number of keys set aside for each context of a level."""
-        return len(self.vocabulary) if level == 0 else self.levels[level - 1].width
-
-    def candidates(self, ids: np.ndarray, same: np.ndarray) -> np.ndarray:
-        """Keys of the next level's n-grams that occur in a run of tokens."""
-        *_, (position, rank) = self.positions(ids, same)
-        context = np.concatenate([[-1], position[:-1]])
-        known = same & (context >= 0) & (rank >= 0)
-        return context[known] * self._fan(len(self.levels)) + rank[known]
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next order from the sorted keys and counts of its n-grams."""
-        fan = self._fan(len(self.levels))
-        context = keys // fan
-        share = (counts - DISCOUNT) / self.counts[context]
-        left = 1 - np.bincount(context, share, minlength=len(self.counts))
-        if self.levels:
-            self.levels[-1] = self.levels[-1]._replace(backoff=quantised(left))
-        else:
-            self.backoff = quantised(left)
-        bits = max(1, (len(self.counts) * fan + fan).bit_length())
-        widest = int(np.bincount(context).max()) if len(keys) else 0
-        self.levels.append(Level(EliasFano(keys, bits), widest + 1, quantised(share), np.zeros(len(keys), np.uint16)))
-        self.counts = counts
-
-    def gain(self, ids: np.ndarray, same: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability in its context over that of the word alone.
-
-        ``single`` holds the latter probabilities; it matters only for words of
-        the vocabulary.
-        """
-        ratio = np.zeros(len(ids))
-        backoff, before = self.backoff, ids
-        for level, (position, _) in zip(self.levels, list(self.positions(ids, same))[1:]):
-            context = np.concatenate([[-1], before[:-1]])
-            context[~same] = -1
-            known = context >= 0
-            ratio[known] -= backoff[context[known]] / STEPS
-            found = np.flatnonzero(position >= 0)
-            direct = 10.0 ** (level.probability[position[found]] / -STEPS) / single[found]
-            ratio[found] = np.log10(direct + 10.0 ** ratio[found])
-            backoff, before = level.backoff, position
-        return ratio
-
-
-def _counted(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """Counts of the keys that ``keys_of`` finds in runs of text, summed over each batch."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.unique(keys_of(offsets, data), return_counts=True) for _, offsets, data in text_runs(batch.column(0))]
-            if not parts:
-                continue
-            keys, counts = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-            sums = np.add.reduceat(counts, first) if len(keys) else counts
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(sums, pa.int64())], ["key", "n"])
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with bytes of the same rank side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    return counted
 
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-def _same_text(row: np.ndarray) -> np.ndarray:
-    """Whether a token's predecessor belongs to the same text."""
-    return np.concatenate([[False], row[1:] == row[:-1]])
 
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = RowNumbers()
+    for batch in batches:
+        for start, offsets, data in text_runs(batch.column(2), UNIT_BYTES):
+            row, hashes = tokens(data, offsets)
+            vocabulary, codes = np.unique(hashes, return_inverse=True)
+            rows = len(offsets) - 1
+            lists = [batch.column(0).slice(start, rows), batch.column(1).slice(start, rows), pa.array(np.bincount(row, minlength=rows), pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [numbers.take(1), *[pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), x) for x in lists],
+                 pa.array([packed(vocabulary)], pa.binary()), pa.array([packed(codes)], pa.binary())],
+                ["unit", "doc_id", "held_out", "sizes", "vocabulary", "codes"],
+            )
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of a unit, sorted by context and follower."""
+
+    contexts: np.ndarray  # distinct hashes
+    context: np.ndarray  # of each n-gram, as a place in ``contexts``
+    follower: np.ndarray
+    count: np.ndarray  # in training texts
+    places: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length of context: its last token, place in ``contexts``, n-gram
+
+
+def grams(unit: dict, order: int) -> Grams:
+    """Contexts of one word up to ``order - 1`` words with their followers.
+
+    The end token is followed by nothing, which counts as a follower of the
+    single word only. The total of a word's followers is thus its own count.
+    """
+    vocabulary, codes = unpacked(unit["vocabulary"], np.uint64), unpacked(unit["codes"])
+    sizes = np.array(unit["sizes"], np.int64)
+    train = np.repeat(~np.array(unit["held_out"], bool), sizes)
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    last = place == np.repeat(sizes, sizes) - 1
+    follower = np.where(last, 0, np.append(codes[1:], 0) + 1)
+    word = vocabulary[codes]
+    context, ends, hashes = word, [], []
+    for length in range(1, max(order, 2)):
+        if length > 1:
+            context = np.concatenate([context[:1], context[:-1]]) * BASE + word
+        at = np.flatnonzero((place >= length - 1) & ~(last & (length > 1)))
+        ends.append(at)
+        hashes.append(mix(context[at] + np.uint64(length)) >> np.uint64(64 - CONTEXT_BITS))
+    at = np.concatenate(ends)
+    contexts, context = np.unique(np.concatenate(hashes), return_inverse=True)
+    fan = len(vocabulary) + 1
+    keys, gram = np.unique(context * fan + follower[at], return_inverse=True)
+    cuts = np.cumsum([len(x) for x in ends])[:-1]
+    names = np.concatenate([np.zeros(1, np.uint64), vocabulary >> np.uint64(64 - FOLLOWER_BITS)])
+    return Grams(
+        contexts, keys // fan, names[keys % fan], np.bincount(gram, train[at], minlength=len(keys)).astype(np.int64),
+        list(zip(ends, np.split(context, cuts), np.split(gram, cuts))),
+    )
 
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of a table that a share of the corpus has bounded."""
-    table = counts.select("key", "n").toArrow()
-    keys, n = (table.column(k).to_numpy() for k in ("key", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys[order].view(np.uint64), n[order]
+
+def pieces(found: Grams, limits: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+    """Each shard with the unit's contexts and n-grams that concern it.
+
+    ``limits`` has a line of context and follower for each border between
+    shards. A context that lies on a border concerns the shards on both sides.
+    """
+    low, high = (np.searchsorted(found.contexts, limits[:, 0], side) for side in ("left", "right"))
+    first, end = np.searchsorted(found.context, low), np.searchsorted(found.context, high)
+    border = [a + int(np.searchsorted(found.follower[a:b], w)) for a, b, w in zip(first, end, limits[:, 1])]
+    for shard, (a, b, c, d) in enumerate(zip([0, *low], [*high, len(found.contexts)], [0, *border], [*border, len(found.context)])):
+        if a < b:
+            yield shard, slice(a, b), slice(c, d)
+
+
+def _sample(order: int):
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for unit in batch.to_pylist():
+                found = grams(unit, order)
+                at = np.random.default_rng(unit["unit"]).integers(0, len(found.context), SAMPLE)
+                yield pa.RecordBatch.from_arrays([pa.array(x[at].view(np.int64)) for x in (found.contexts[found.context], found.follower)], ["context", "follower"])
+
+    return sample
+
+
+def shard_limits(units: DataFrame, number: int, asked: int, order: int) -> np.ndarray:
+    """Borders that deal the n-grams of all ``number`` units, ``asked`` in all, evenly to shards."""
+    shards = -(-asked // SHARD)
+    if shards < 2:
+        return np.empty((0, 2), np.uint64)
+    some = units.where(F.pmod(F.xxhash64("unit"), F.lit(-(-number // SAMPLED_UNITS))) == 0)
+    drawn = some.mapInArrow(_sample(order), "context long, follower long").toArrow()
+    pairs = np.stack([drawn.column(k).to_numpy().view(np.uint64) for k in range(2)], axis=1)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards], axis=0) if len(pairs) else pairs
+
+
+def _added_up(asked: pa.Table) -> pa.Table:
+    """Answers of one shard to all units: totals and different followers of the contexts, counts of the n-grams."""
+    contexts, fans, followers, counts = ([unpacked(x.as_py(), kind) for x in asked.column(name)] for name, kind in (
+        ("contexts", np.uint64), ("fans", np.int64), ("followers", np.uint64), ("counts", np.int64)))
+    edges = [np.cumsum([len(x) for x in parts])[:-1] for parts in (contexts, counts)]
+    known, context = np.unique(np.concatenate([np.cumsum(x) for x in contexts]), return_inverse=True)
+    of = np.repeat(context, np.concatenate(fans)).astype(np.uint64)
+    keys, gram = np.unique((of << np.uint64(FOLLOWER_BITS)) | np.concatenate(followers), return_inverse=True)
+    count = np.bincount(gram, np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+    of = (keys >> np.uint64(FOLLOWER_BITS)).astype(np.int64)
+    total, different = (np.bincount(of, x, minlength=len(known)).astype(np.int64) for x in (count, count > 0))
+    answers = [np.split(total[context], edges[0]), np.split(different[context], edges[0]), np.split(count[gram], edges[1])]
+    return pa.table([asked.column("shard"), asked.column("unit"), *[pa.array([packed(x) for x in parts], pa.binary()) for parts in answers]],
+                    ["shard", "unit", "totals", "fans", "counts"])
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
@@ -185,73 +188,64 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (~F.coalesce(training, F.lit(False))).alias("held_out"), "text")
-    train = texts.where("not held_out").select("text")
-    counts = freeze(
-        train.mapInArrow(_counted(lambda offsets, data: tokens(data, offsets)[1]), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    )
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    log_total = float(np.log10(total + distinct + 1))
+    units = freeze(texts.mapInArrow(_units, UNIT))
+    sizes = F.aggregate("sizes", F.lit(0).cast("long"), lambda n, x: n + x)
+    trained = F.aggregate(F.arrays_zip("sizes", "held_out"), F.lit(0).cast("long"), lambda n, x: n + F.when(x.held_out, 0).otherwise(x.sizes))
+    number, size, total = units.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(x), F.lit(0)) for x in (sizes, trained)]).first()
 
-    frequent, frequent_counts = _collected(counts.where(F.col("n") * FREQUENT > total))
-    often = frequent_counts * VOCABULARY > total
-    trie = Trie(frequent[often], frequent_counts[often])
-    for _ in range(order - 1):
-        shared = spark.sparkContext.broadcast(trie)
+    def trained_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for unit in batch.to_pylist():
+                train = np.repeat(~np.array(unit["held_out"], bool), unit["sizes"])
+                seen = np.unique(unpacked(unit["codes"])[train])
+                yield pa.RecordBatch.from_arrays([pa.array(unpacked(unit["vocabulary"])[seen])], ["word"])
 
-        def ngrams(offsets, data, shared=shared):
-            row, hashes = tokens(data, offsets)
-            trie = shared.value
-            return trie.candidates(_positions(trie.vocabulary, hashes), _same_text(row))
-
-        found = train.mapInArrow(_counted(ngrams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        keys, n = _collected(found.where(F.col("n") * NGRAMS > total))
-        trie.add_level(keys.astype(np.int64), n)
-    model = spark.sparkContext.broadcast((trie, frequent, frequent_counts))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, frequent_counts = model.value
-        logs = np.append(np.log10(frequent_counts + 1.0), 0.0)
-        numbers = RowNumbers()
+    distinct = units.mapInArrow(trained_words, "word long").distinct().count()
+    limits = spark.sparkContext.broadcast(shard_limits(units, number, size * (max(order, 2) - 1), order))
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, offsets, data in text_runs(batch.column(2)):
-                rows = len(offsets) - 1
-                row, hashes = tokens(data, offsets)
-                at = _positions(frequent, hashes)
-                single = logs[at]
-                gain = trie.gain(_positions(trie.vocabulary, hashes), _same_text(row), 10.0 ** (single - log_total))
-                rare = np.flatnonzero(at < 0)
-                edges = np.searchsorted(row[rare], np.arange(rows + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, rows),
-                        batch.column(1).slice(start, rows),
-                        numbers.take(rows),
-                        pa.array(np.bincount(row, minlength=rows), pa.int64()),
-                        pa.array(np.bincount(row, single, minlength=rows)),
-                        pa.array(np.bincount(row, gain, minlength=rows)),
-                        pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(hashes[rare].view(np.int64))),
-                    ],
-                    ["doc_id", "held_out", "number", "n_tokens", "logs", "gain", "rare"],
-                )
-
-    parts = freeze(
-        texts.select("doc_id", "held_out", "text").mapInArrow(
-            scored, "doc_id long, held_out boolean, number long, n_tokens long, logs double, gain double, rare array<long>"
+            for unit in batch.to_pylist():
+                found = grams(unit, order)
+                fans = np.bincount(found.context, minlength=len(found.contexts))
+                rows = []
+                for shard, c, g in pieces(found, limits.value):
+                    inside = np.bincount(found.context[g] - c.start, minlength=c.stop - c.start) if g.stop > g.start else np.zeros_like(fans[c])
+                    steps = np.diff(found.contexts[c], prepend=np.uint64(0))  # small ones, as the hashes are sorted
+                    rows.append((shard, unit["unit"], *map(packed, (steps, inside, found.follower[g], found.count[g]))))
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["shard", "unit", "contexts", "fans", "followers", "counts"])
+
+    def scored(unit: pa.Table, answers: pa.Table) -> pa.Table:
+        unit = unit.to_pylist()[0]
+        found = grams(unit, order)
+        totals, fans, counts = np.zeros(len(found.contexts)), np.zeros(len(found.contexts)), np.zeros(len(found.context))
+        answer = {x["shard"]: x for x in answers.to_pylist()}
+        for shard, c, g in pieces(found, limits.value):
+            totals[c] += unpacked(answer[shard]["totals"])
+            fans[c] += unpacked(answer[shard]["fans"])
+            counts[g] = unpacked(answer[shard]["counts"])
+        single = totals[found.places[0][1]]
+        chance = (single + 1) / (total + distinct + 1)
+        base = np.log10(chance)
+        last = np.zeros(len(chance), bool)
+        last[np.cumsum(unit["sizes"]) - 1] = True
+        for end, context, gram in found.places[: order - 1]:
+            use = (totals[context] > 0) & ~last[end]
+            end, context, gram = end[use], context[use], gram[use]
+            chance[end + 1] = (np.maximum(counts[gram] - DISCOUNT, 0) + DISCOUNT * fans[context] * chance[end + 1]) / totals[context]
+        rows = len(unit["sizes"])
+        row = np.repeat(np.arange(rows), unit["sizes"])
+        return pa.table(
+            [pa.array(unit["doc_id"], pa.int64()), pa.array(unit["held_out"], pa.bool_()), pa.array(unit["sizes"], pa.int64()),
+             pa.array(np.bincount(row, single > 0, minlength=rows).astype(np.int64)), pa.array(np.bincount(row, base, minlength=rows)),
+             pa.array(np.bincount(row, np.log10(chance), minlength=rows))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
         )
-    )
-    rare = parts.select("number", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("number").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("rare_logs"), F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")
-    )
-    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(log_total)
-    return parts.join(rare, "number", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
-    )
+
+    answers = units.mapInArrow(asked, ASKED).groupBy("shard").applyInArrow(_added_up, ANSWER)
+    scores = units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(scored, SCORES)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:

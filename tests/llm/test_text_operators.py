@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablework.llm import language_id, toxicity
+from tablework.llm import language_id, language_model, toxicity
 from tablework.llm.addressable import Codes
 from tablework.llm.decontamination import contained_items, drop_contaminated
 from tablework.llm.elias_fano import EliasFano
@@ -87,6 +87,33 @@ def test_language_model_counts_are_exact(docs, rows, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_keeps_rare_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD", 5_000)
+    texts = [(n, prose(n % 50, 300) + " the".join(prose(n, 300).split(" "))) for n in range(60)]
+    count, followers = Counter(), {}
+    for i, text in texts:
+        sequence = [*re.sub("[A-Z]", lambda m: m[0].lower(), text).split(), None]
+        for size in (1, 2, 3) if i % 3 else ():
+            for k in range(len(sequence) - size + 1):
+                gram = tuple(sequence[k : k + size])
+                count[gram] += 1
+                followers.setdefault(gram[:-1], set()).add(gram[-1])
+    total, distinct = sum(n for gram, n in count.items() if len(gram) == 1), len(followers[()])
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (count[gram] + 1) / (total + distinct + 1)
+        context = gram[:-1]
+        if not count[context]:
+            return chance(gram[1:])
+        return (max(count[gram] - 0.75, 0) + 0.75 * len(followers[context]) * chance(gram[1:])) / count[context]
+
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 3 != 0).collect()}
+    for i, text in texts:
+        sequence = [*re.sub("[A-Z]", lambda m: m[0].lower(), text).split(), None]
+        assert math.isclose(got[i], sum(math.log10(chance(tuple(sequence[max(0, k - 2) : k + 1]))) for k in range(len(sequence))), rel_tol=1e-6)
+
+
 def test_languages_are_told_apart(spark, empty):
     # Two invented languages with different endings.
     texts = [(n, " ".join(w + ("o" if n % 2 else "en") for w in prose(n, 30).split()), "one" if n % 2 else "two") for n in range(200)]
