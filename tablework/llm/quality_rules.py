@@ -1,9 +1,9 @@
 """Quality rules for web documents, with boilerplate found across documents.
 
 Each text is measured on its own first. Then lines are compared across the
-documents of a host: a line in many different documents, such as a menu or a
-notice, is boilerplate and is removed. A document of which too little remains
-is rejected.
+documents of a host: a line in a notable share of its different texts, such as
+a menu or a notice, is boilerplate and is removed, on small hosts as on large
+ones. A document of which too little remains is rejected.
 
 Exact copies of a document count once, so that a much copied text isn't taken
 for boilerplate.
@@ -22,9 +22,9 @@ BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of the words
 WINDOW = 5
-# A line is boilerplate on a host if more documents than both limits have it.
-MOST_DOCUMENTS = 100
+# A line is boilerplate on a host if more than this share of the host's different texts have it,
 MOST_SHARE = 0.01
+LEAST_TEXTS = 5  # and at least so many, as fewer may share a line by chance.
 LEAST_LEFT = 0.2  # of the words
 
 
@@ -83,9 +83,9 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     lines = texts.select(
         "host", "id", "copy", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
     ).withColumn("line", F.lower(F.btrim("line", F.lit(SPACE)))).where("line <> ''")
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    hosts = texts.select("host", F.xxhash64("text").alias("content")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     seen = lines.select("host", F.xxhash64("line").alias("key"), "content").distinct().groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
-    common = freeze(seen.where(F.col("n") > MOST_DOCUMENTS).join(hosts, "host").where(F.col("n") > MOST_SHARE * F.col("documents")).select("host", "key"))
+    common = freeze(seen.where(F.col("n") >= LEAST_TEXTS).join(hosts, "host").where(F.col("n") > MOST_SHARE * F.col("texts")).select("host", "key"))
     return lines.select("host", F.xxhash64("line").alias("key"), "id", "copy", "place", F.size(word_list(F.col("line"))).alias("words")).join(
         broadcast_ids(common), ["host", "key"]
     ).groupBy("id", "copy", "place").agg(F.min("words").alias("words"))

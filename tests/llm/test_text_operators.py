@@ -166,6 +166,13 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     assert set(got) == {*range(120), 501} and menu not in got[5] and got[501].startswith(menu)
 
 
+def test_boilerplate_is_a_share_of_the_different_texts(spark):
+    menu = "Home About us Contact Shop Help"
+    texts = [(n, menu + "\n" + prose(n, 30), "small") for n in range(8)] + [(n, prose(99, 30), "small") for n in range(100, 1000)]
+    got = {r.doc_id: r.text for r in apply_quality_rules(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()}
+    assert len(got) == len(texts) and not any(menu in text for text in got.values())
+
+
 def test_contained_items_match_brute_force(spark, docs, rows, empty):
     items = [(1, prose(2, 120)), (2, prose(2, 120)), (3, prose(77, 30)), (4, "One"), (5, None), (6, prose(1, 60) + prose(78, 8)), (7, prose(1, 60) + prose(79, 30))]
     frame = spark.createDataFrame(items, "item_id long, text string")
