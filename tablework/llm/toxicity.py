@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
 Texts are compared by the beginnings of their words, which also matches
-inflected forms. All labelled training texts are counted to find the terms
-that occur in toxic texts far more often than chance allows, and the rarity of
-each. A text is then a TF-IDF vector over these terms. A bounded sample of the
+inflected forms. All labelled training texts are counted, equal ones once, to
+find the terms that occur in toxic texts far more often than chance allows, and
+the rarity of each. A text is then a TF-IDF vector over all of these terms that
+an example holds; others bring no text nearer to one. A bounded sample of the
 labelled texts is kept as examples in an inverted index whose postings are cut
 into blocks with their largest weights, so that whole blocks are skipped when
 they cannot hold a nearer example; the neighbours found are exact.
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.text import broadcast_ids, documents, mix, text_runs, words
+from tablework.runtime import freeze
 
 BEGINNINGS = (4, 5)  # bytes of a word
-MOST_TERMS = 512
 LEAST_DEVIATION = 6.0  # standard deviations above the expected number of toxic texts
 EXAMPLES = 4_000  # about so many of each label
 NEIGHBOURS = 15
@@ -73,12 +74,27 @@ def vectors(data: np.ndarray, offsets: np.ndarray, terms: Terms) -> tuple[np.nda
 class BlockMaxIndex:
     """Examples by term, in blocks of postings with the largest weight of each."""
 
-    def __init__(self, examples: np.ndarray):
-        """``examples``: one normalised vector a line."""
-        self.order = np.lexsort((np.arange(len(examples)), examples.argmax(axis=1) if len(examples) else []))
-        padded = np.pad(examples[self.order], ((0, -len(examples) % BLOCK), (0, 0))).astype(np.float32)
-        self.weights = np.ascontiguousarray(padded.reshape(-1, BLOCK, examples.shape[1]).transpose(2, 0, 1))
-        self.largest = self.weights.max(axis=2)
+    def __init__(self, row: np.ndarray, term: np.ndarray, value: np.ndarray, rows: int):
+        """Normalised vectors of ``rows`` examples: the weight of each term that a row has."""
+        first = np.lexsort((term, -value, row))
+        first = first[np.flatnonzero(np.diff(row[first], prepend=-1))]
+        strongest = np.zeros(rows, np.int64)
+        strongest[row[first]] = term[first]
+        self.order = np.lexsort((np.arange(rows), strongest))
+        self.blocks = -(-rows // BLOCK)
+        place = np.empty(rows, np.int64)
+        place[self.order] = np.arange(rows)
+        keys, cell = np.unique(term * self.blocks + place[row] // BLOCK, return_inverse=True)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
+        self.weights = np.zeros((len(self.keys), BLOCK), np.float32)  # the last line stands for all missing blocks
+        self.weights[cell, place[row] % BLOCK] = value
+        self.largest = self.weights.max(axis=1)
+
+    def _cells(self, terms: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Lines of ``weights`` for terms and blocks."""
+        key = terms * self.blocks + block
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, at, len(self.keys) - 1)
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples of each query and their cosines; -1 where fewer share a term.
@@ -86,10 +102,12 @@ class BlockMaxIndex:
         A query is a line of term numbers and values, filled up with zero
         values. Equally near examples are taken in their order.
         """
-        bound = np.einsum("qm,qmb->qb", values, self.largest[terms])
+        bound = np.zeros((len(terms), self.blocks))
+        for term, value in zip(terms.T, values.T):
+            bound += value[:, None] * self.largest[self._cells(term[:, None], np.arange(self.blocks))]
         visit = np.argsort(-bound, axis=1)
         best, who = np.zeros((len(terms), k)), np.full((len(terms), k), -1)
-        position = np.append(self.order, np.full(self.weights.shape[1] * BLOCK - len(self.order), -1)).reshape(-1, BLOCK)
+        position = np.append(self.order, np.full(self.blocks * BLOCK - len(self.order), -1)).reshape(-1, BLOCK)
         for step in range(bound.shape[1]):
             block = visit[:, step]
             limit = bound[np.arange(len(terms)), block]
@@ -97,7 +115,7 @@ class BlockMaxIndex:
             if not len(open_):
                 break
             block = block[open_]
-            score = np.einsum("qm,qmj->qj", values[open_], self.weights[terms[open_], block[:, None]])
+            score = np.einsum("qm,qmj->qj", values[open_], self.weights[self._cells(terms[open_], block[:, None])])
             score = np.concatenate([best[open_], np.round(score, 6)], axis=1)
             number = np.concatenate([who[open_], position[block]], axis=1)
             number = np.where(score > 0, number, -1)
@@ -138,8 +156,10 @@ def votes(model: Model, rows: int, row: np.ndarray, term: np.ndarray, value: np.
 
 
 def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of every different text that has a label; copies count once."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    return docs.join(broadcast_ids(known), "doc_id").select("doc_id", "text", "toxic")
+    labelled = docs.join(broadcast_ids(known), "doc_id").groupBy(F.xxhash64("text").alias("content"))
+    return labelled.agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("content")
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,18 +180,21 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     """Learn from the rows of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1."""
-    texts = _with_labels(docs, labels)
+    texts = freeze(_with_labels(docs, labels))
     total, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (toxic + 1) / (total + 2)
-    counts = texts.select("text", "toxic").mapInArrow(_term_counts, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    share = [min(1.0, examples / max(n, 1)) for n in (total - toxic, toxic)]
+    draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) / 1_000_000
+    drawn = texts.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.select("text", "toxic").mapInArrow(_term_counts, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
     deviation = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    chosen = counts.withColumn("deviation", deviation).where(F.col("deviation") >= LEAST_DEVIATION).orderBy(F.desc("deviation"), "term").limit(MOST_TERMS).toArrow()
+    chosen = counted(texts).where(deviation >= LEAST_DEVIATION).join(counted(drawn).select("term"), "term", "left_semi").toArrow()
     hashes = chosen.column("term").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     terms = Terms(hashes[order], np.log((total + 1) / (chosen.column("n").to_numpy()[order] + 1)) + 1)
-
-    share = [min(1.0, examples / max(n, 1)) for n in (total - toxic, toxic)]
-    draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) / 1_000_000
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model
                 )
 
     sample = (
-        texts.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).select(F.col("doc_id").cast("long"), "toxic", "text")
+        drawn.select(F.col("doc_id").cast("long"), "toxic", "text")
         .mapInArrow(sampled, "doc_id long, toxic int, terms array<int>, weights array<double>").toArrow().sort_by("doc_id")
     )
     ids, label = sample.column("doc_id").to_numpy(), sample.column("toxic").to_numpy()
@@ -199,12 +222,11 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model
 
     aside = mix(ids.astype(np.uint64)) % np.uint64(5) == 0  # for the calibration
     kept = np.flatnonzero(~aside & ~empty)
-    lines = np.zeros((len(kept), max(len(terms.hashes), 1)))
-    in_kept = np.isin(row, kept)
-    lines[np.searchsorted(kept, row[in_kept]), term[in_kept].astype(np.int64)] = value[in_kept]
-    model = Model(terms, BlockMaxIndex(lines), label[kept], stands_for[kept], ids[kept], prior, 1.0, 0.0)
+    term, in_kept = term.astype(np.int64), np.isin(row, kept)
+    index = BlockMaxIndex(np.searchsorted(kept, row[in_kept]), term[in_kept], value[in_kept], len(kept))
+    model = Model(terms, index, label[kept], stands_for[kept], ids[kept], prior, 1.0, 0.0)
 
-    vote, _, _ = votes(model, len(ids), row, term.astype(np.int64), value)
+    vote, _, _ = votes(model, len(ids), row, term, value)
     slope, shift = calibrated(vote[aside], label[aside], stands_for[aside])
     return model._replace(slope=slope, shift=shift)
 

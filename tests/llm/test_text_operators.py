@@ -138,11 +138,23 @@ def test_toxic_words_are_learned(spark, empty):
     assert all(0 <= r.score <= 1 for r in blank)
 
 
+def test_copies_of_a_toxic_text_hide_no_other_insult(spark):
+    # Made-up texts; "grobian" stands for an insult. One long toxic text has many copies.
+    copied = " ".join(f"{chr(97 + n // 26)}{chr(97 + n % 26)}xq" for n in range(650))
+    texts = [(n, prose(n, 30) + ("Grobian! " if n % 5 == 0 else "")) for n in range(400)] + [(n, copied) for n in range(1000, 1300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 5 == 0 or n >= 1000)) for n, _ in texts], "doc_id long, toxic int")
+    model = toxicity.train(docs.where("doc_id < 300 or doc_id >= 1000"), labels)
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.where("doc_id >= 300"), model).collect()}
+    assert all(got[n] == (n % 5 == 0) for n in range(300, 400))
+
+
 def test_index_finds_the_nearest():
     draw = np.random.default_rng(3)
     lines = draw.random((500, 20)) * (draw.random((500, 20)) < 0.2)
     lines /= np.maximum(np.linalg.norm(lines, axis=1, keepdims=True), 1e-9)
-    _, near = toxicity.BlockMaxIndex(lines).nearest(np.tile(np.arange(20), (60, 1)), lines[:60], 7)
+    row, term = np.nonzero(lines)
+    _, near = toxicity.BlockMaxIndex(row, term, lines[row, term], len(lines)).nearest(np.tile(np.arange(20), (60, 1)), lines[:60], 7)
     assert np.allclose(near, -np.sort(-(lines[:60] @ lines.T), axis=1)[:, :7], atol=1e-5)
 
 
