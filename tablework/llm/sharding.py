@@ -59,7 +59,8 @@ def read_shards(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     files = stored.groupBy("shard", "__file").agg(F.count(F.lit(1)).alias("__n")).select(
         "__file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
     )
-    return stored.join(files, "__file").select(*like.columns, "shard", (F.col("__before") + F.col("__row")).alias("slot"))
+    # One row per file. Spark's driver lists all of these files anyway, so their table fits a broadcast.
+    return stored.join(F.broadcast(files), "__file").select(*like.columns, "shard", (F.col("__before") + F.col("__row")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
