@@ -50,10 +50,10 @@ def running_vaccinations(spark: SparkSession, base: str) -> DataFrame:
 
 GLOBAL_DAILY_SQL = f"""
 SELECT date, SUM(new_cases) AS total_cases, SUM(new_deaths) AS total_deaths
-FROM {epi._DEATHS_PANEL_SQL} WHERE continent IS NOT NULL GROUP BY date
+FROM {epi.DEATHS_PANEL_SQL} WHERE continent IS NOT NULL GROUP BY date
 """
 RUNNING_VACCINATIONS_SQL = f"""
 SELECT location, date, new_vaccinations,
        SUM(new_vaccinations) OVER (PARTITION BY location ORDER BY date) AS rolling_vaccinations
-FROM {epi._VACC_PANEL_SQL}
+FROM {epi.VACC_PANEL_SQL}
 """
