@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,48 @@ def load_csv(
 
     Fields end at ``sep``, may be enclosed in ``quote`` (a doubled quote
     inside stands for one), records end at ``line_sep`` and the first record
-    is skipped as a header. Each file is read by one task.
+    is skipped as a header. Each file is read by one task. A record that doesn't
+    fit the schema stops the job; ``read_checked_csv`` keeps such records instead.
     """
     return read_csv(
         spark, path, schema, sep=sep, quote=quote, escape=quote, lineSep=line_sep,
-        header=str(header).lower(), enforceSchema="true",
+        header=str(header).lower(), enforceSchema="true", mode="FAILFAST",
+    )
+
+
+# What a bare empty field is read as, to tell it from an empty text in quotes. No real text is this one character.
+BARE = "\0"
+# How values are written as text. Casts alone would also take "2020" for a date and round 1.239 to cents.
+WRITTEN = {T.DateType: r"^\d{4}-\d{2}-\d{2}$", T.DecimalType: r"^[+-]?\d*(\.\d{0,%d}0*)?$", T.IntegralType: r"^[+-]?\d+$"}
+
+
+def _read_as(text: Column, kind: T.DataType) -> Column:
+    """``text`` as a value of type ``kind``, or NULL if that can't hold exactly what it says."""
+    value = text.try_cast(kind)
+    for family, pattern in WRITTEN.items():
+        if isinstance(kind, family):
+            return F.when(text.rlike(pattern % kind.scale if family is T.DecimalType else pattern), value)
+    return value
+
+
+def read_checked_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Read CSV by column position, keeping what doesn't fit ``schema``.
+
+    Returns the typed columns, ``delivered`` (a struct of all fields as text) and
+    ``unreadable``: the columns whose text their type can't represent, led by
+    ``record`` if the number of fields is wrong. Such a column is NULL. An empty field
+    is missing, and one in quotes is an empty text. The first record of each file is a
+    header.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    texts = T.StructType([*[T.StructField(f.name, T.StringType()) for f in schema], T.StructField("__malformed", T.StringType())])
+    fields = read_csv(
+        spark, path, texts, lineSep="\n", enforceSchema="true", nullValue=BARE, emptyValue="", columnNameOfCorruptRecord="__malformed"
+    )
+    values = {f.name: _read_as(F.col(f.name), f.dataType) for f in schema}
+    unread = [F.when(F.col(c).isNotNull() & v.isNull(), F.lit(c)) for c, v in values.items()]
+    return fields.select(
+        *[v.alias(c) for c, v in values.items()],
+        F.struct(*schema.names).alias("delivered"),
+        F.array_compact(F.array(F.when(F.col("__malformed").isNotNull(), F.lit("record")), *unread)).alias("unreadable"),
     )

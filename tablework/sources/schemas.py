@@ -78,7 +78,7 @@ HOUSING_TYPED_DDL = (
     "PropertySplitAddress VARCHAR(255), PropertySplitCity VARCHAR(100), "
     "SaleDateConverted DATE, SalePrice INT, LegalReference VARCHAR(100), "
     "SoldAsVacant VARCHAR(3), OwnerName VARCHAR(255), OwnerSplitAddress VARCHAR(255), "
-    "OwnerSplitCity VARCHAR(100), OwnerSplitState CHAR(2), Acreage DECIMAL(10,2), "
+    "OwnerSplitCity VARCHAR(100), OwnerSplitState VARCHAR(2), Acreage DECIMAL(10,2), "
     "LandValue INT, BuildingValue INT, TotalValue INT, YearBuilt SMALLINT, "
     "Bedrooms TINYINT, FullBath TINYINT, HalfBath TINYINT"
 )
