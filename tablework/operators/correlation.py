@@ -11,23 +11,23 @@ column, is NULL.
   collapsed to distinct (pair, x, y) with counts, average ranks come from the
   distributed prefix sum, and Pearson of the ranks is taken from weighted
   centred sums.
-* Kendall's tau-b counts discordant pairs in O(n log n). A pair whose
-  complete rows fit one task is counted there with a Fenwick tree; a larger
-  pair is spread over the cluster: for each bit
-  of the dense rank of x, rows are grouped by the higher bits, and every row
-  with the bit set meets the rows of its group with the bit clear and a
-  strictly larger y through a prefix sum over y. Tie counts come from grouped
-  counts, so no pair of rows is ever formed.
+* Kendall's tau-b counts discordant pairs as inversions: once the distinct (x, y)
+  are in order, a pair is discordant if the earlier y is the greater one. The order is
+  cut into blocks. Each is counted in one task with NumPy. Between blocks, every bit of
+  the block number pairs earlier blocks with later ones through a prefix sum over y. Tie
+  counts come from grouped counts, so no pair of rows is ever formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.ranking import dense_codes, prefix_before
+from tablework.operators.ranking import prefix_before
 from tablework.runtime import freeze
 
 
@@ -235,8 +235,38 @@ def spearman_pairs_approx(
     return _expand_pairs(per_pair, cols)
 
 
-def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Kendall tau-b for every ordered pair of ``cols`` over complete rows."""
+def _inversions(y: np.ndarray, count: np.ndarray) -> int:
+    """Pairs of counted values in which the earlier one is strictly greater.
+
+    Each bit of the position splits ever smaller stretches into two halves. Values are
+    kept in descending order within a stretch, so that a running sum over it tells
+    each value of the later half how many greater ones the earlier half has.
+    """
+    place = np.lexsort((-np.arange(len(y)), -y))  # of equal values the later one first, so that they don't count
+    found = 0
+    for bit in reversed(range(max(len(y) - 1, 0).bit_length())):
+        weight, late = count[place], (place >> bit) & 1 == 1
+        greater = np.cumsum(np.where(late, 0, weight))
+        stretch = place >> (bit + 1)
+        first = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
+        before = np.append(0, greater)[first]
+        greater -= np.repeat(before, np.diff(np.append(first, len(place))))
+        found += int((weight * greater)[late].sum())
+        place = place[np.argsort(place >> bit, kind="stable")]
+    return found
+
+
+def _block_inversions(cells: pd.DataFrame) -> pd.DataFrame:
+    cells = cells.sort_values("before")
+    found = _inversions(cells["y"].to_numpy(), cells["c"].to_numpy())
+    return pd.DataFrame({"pair": cells["pair"].iloc[:1].to_numpy(), "d": [found]})
+
+
+def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None, block: int = 1 << 20) -> DataFrame:
+    """Kendall tau-b for every ordered pair of ``cols`` over complete rows.
+
+    Distinct values are cut into blocks of ``block``, each small enough for one task.
+    """
     combos = freeze(_complete_pairs(df, cols))
     xs = combos.groupBy("pair", "x").agg(F.sum("c").alias("cx"))
     ys = combos.groupBy("pair", "y").agg(F.sum("c").alias("cy"))
@@ -246,24 +276,26 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None)
     n1 = xs.groupBy("pair").agg(half(F.col("cx")).cast("long").alias("n1"))
     n2 = ys.groupBy("pair").agg(half(F.col("cy")).cast("long").alias("n2"))
     n3 = combos.groupBy("pair").agg(half(F.col("c")).cast("long").alias("n3"), F.sum("c").alias("n"))
-    codes = dense_codes(xs, ["pair"], "x", parts=parts).select(
-        "pair", "x", F.col("code").alias("rx"))
-    top = codes.agg(F.max("rx")).first()[0]
-    bits = max(1, int(top).bit_length()) if top is not None else 1
-    ranked = combos.join(codes, ["pair", "x"]).select("pair", "rx", "y", "c")
-    per_bit = ranked.select(
-        "pair", "y", "c", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b"), "rx"
-    ).select(
-        "pair", "b", F.expr("shiftright(rx, b + 1)").alias("g"),
-        F.expr("shiftright(rx, b) & 1").alias("bit"), "y", "c",
+    placed = prefix_before(combos.withColumn("xy", F.struct("x", "y")), ["pair"], "xy", parts=parts).drop("xy")
+    blocks = freeze(placed.withColumn("block", F.floor(F.col("before") / block)))
+    disc = blocks.groupBy("pair", "block").applyInPandas(_block_inversions, "pair int, d long")
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    if last:
+        disc = disc.union(_between_blocks(blocks, last.bit_length(), parts))
+    return _tau_b(n1, n2, n3, disc.groupBy("pair").agg(F.sum(F.col("d").cast("decimal(38,0)")).alias("d")), cols)
+
+
+def _between_blocks(blocks: DataFrame, bits: int, parts: int | None) -> DataFrame:
+    """``pair, d``: discordant pairs whose two sides lie in different blocks."""
+    per_bit = blocks.select("pair", "y", "c", "block", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("b")).select(
+        "pair", "b", F.expr("shiftright(block, b + 1)").alias("g"), F.expr("shiftright(block, b) & 1").alias("bit"), "y", "c"
     )
     cells = per_bit.groupBy("pair", "b", "g", "y").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("c")).otherwise(F.lit(0))).alias("c0"),
         F.sum(F.when(F.col("bit") == 1, F.col("c")).otherwise(F.lit(0))).alias("c1"),
     ).withColumn("neg_y", -F.col("y"))
     above = prefix_before(cells, ["pair", "b", "g"], "neg_y", weight="c0", parts=parts)
-    disc = above.groupBy("pair").agg(F.sum(F.col("c1") * F.col("before")).alias("d"))
-    return _tau_b(n1, n2, n3, disc, cols)
+    return above.select("pair", (F.col("c1") * F.col("before")).alias("d"))
 
 
 def _tau_b(n1: DataFrame, n2: DataFrame, n3: DataFrame, disc: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The current version of each key in a delivery log."""
+"""One row per key: the current version in a delivery log, or the first record."""
 
 from __future__ import annotations
 
@@ -25,3 +25,14 @@ def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
         .select(*keys, *[F.col(f"__v.{c}").alias(c) for c in [version, *rest]])
         .select(*df.columns)
     )
+
+
+def first_record(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per ``keys`` (NULLs are equal): the row with the smallest ``order``.
+
+    The pick is aggregated partially on each task, so a key repeated without end costs
+    no task more than others. Column order is kept.
+    """
+    rest = [c for c in df.columns if c not in keys and c != order]
+    packed = F.min(F.struct(order, *rest)).alias("__v")
+    return df.groupBy(*keys).agg(packed).select(*keys, "__v.*").select(*df.columns)

@@ -28,7 +28,7 @@ def null_profile(df: DataFrame, nan_is_missing: bool = True) -> DataFrame:
     """
     n = F.count(F.lit(1))
     shares = [
-        round_half_even(F.sum(is_missing(df, c, nan_is_missing).cast("long")) / n * F.lit(100.0)).cast("int").alias(f"p{i}")
+        round_half_even(F.sum(is_missing(df, c, nan_is_missing).cast("long")) * F.lit(100) / n).cast("int").alias(f"p{i}")
         for i, c in enumerate(df.columns)
     ]
     one = df.agg(*shares)
@@ -72,7 +72,7 @@ def null_profile_sql(table: str, columns: list[str], nan_columns: tuple[str, ...
         missing = f"{c} IS NULL" + (f" OR isnan({c})" if c in nan_columns else "")
         parts.append(
             f"SELECT '{c}' AS column_name, {i + 1} AS position, "
-            f"CAST(round_even(CAST(count(*) FILTER (WHERE {missing}) AS DOUBLE) / count(*) * 100, 0) AS INTEGER)"
+            f"CAST(round_even(CAST(100 * count(*) FILTER (WHERE {missing}) AS DOUBLE) / count(*), 0) AS INTEGER)"
             f" AS pct_missing FROM {table}"
         )
     return " UNION ALL ".join(parts)

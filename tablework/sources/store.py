@@ -84,6 +84,18 @@ def append_batches(rows: DataFrame, batch: str, root: str, name: str) -> DataFra
     return read_log(spark, rows.schema, root, name)
 
 
+def append_next(rows: DataFrame, number: int, batch: str, root: str, name: str) -> None:
+    """Add batch ``number`` of a sequence to log ``name``, unless it was the last one added.
+
+    For callers that repeat at most their last batch after a stop, as streams do. The
+    number is stored in the column ``batch``. Only the last version is looked at.
+    """
+    spark = rows.sparkSession
+    log = _complete(spark, root, name)
+    if not log or spark.read.parquet(log[-1]).agg(F.max(batch)).first()[0] != number:
+        publish(rows.withColumn(batch, F.lit(number).cast("long")), root, name)
+
+
 # A compaction's parts. The last one is written last, so that it makes the others valid.
 STATE, PENDING, FOLDED = "state", "pending", "folded"
 

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablework.plans.housing import DUPLICATE_KEYS, RAW_COLUMNS
+from tablework.operators.latest import first_record
+from tablework.plans.housing import DUPLICATE_KEYS
 from tablework.runtime import run_folder
 from tablework.streaming.common import collected, table_stream
 
-def first_of_keys(rows: DataFrame) -> DataFrame:
-    """Per raw sale record (NULLs equal), the row with the lowest UniqueID."""
-    rest = [c for c in rows.columns if c not in DUPLICATE_KEYS and c != "UniqueID"]
-    best = F.min(F.struct(F.col("UniqueID"), *[F.col(c) for c in rest])).alias("__v")
-    return rows.groupBy(*DUPLICATE_KEYS).agg(best).select(
-        *DUPLICATE_KEYS, *[F.col(f"__v.{c}").alias(c) for c in ["UniqueID", *rest]]
-    )
-
 
 def first_sales_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None) -> DataFrame:
     """The lowest-UniqueID row of each raw sale record among all extract rows so far.
@@ -25,7 +17,7 @@ def first_sales_stream(spark: SparkSession, folder: str, root: str, glob: str |
     read, so a lower UniqueID that arrives later takes the place of the kept row.
     """
     rows = collected(table_stream(spark, folder, "housing_sales", glob), root)
-    return first_of_keys(rows).select(*RAW_COLUMNS)
+    return first_record(rows, DUPLICATE_KEYS, "UniqueID")
 
 
 def first_sales(spark: SparkSession, base: str) -> DataFrame:

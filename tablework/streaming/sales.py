@@ -11,11 +11,10 @@ from tablework.streaming.common import collected, table_stream
 
 def late_orders_stream(spark: SparkSession, folder: str, root: str, glob: str | None = None,
                        transit_days: int = 3) -> DataFrame:
-    """Append each arriving late order once to a Parquet sink below ``root``; return the sink.
+    """Append each arriving late order once to a table below ``root``; return the table.
 
-    Flagging is stateless, so the stream is a filter into Spark's file sink,
-    whose commit log makes every order appear once even when the stream is
-    stopped and restarted from its checkpoint.
+    Flagging is stateless, so the stream is a filter, and every order appears once
+    even when the stream is stopped and restarted from its checkpoint.
     """
     stream = table_stream(spark, folder, "shop_orders", glob)
     return collected(late_orders_of(stream, transit_days), root)

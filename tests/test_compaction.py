@@ -9,6 +9,8 @@ from tablework.plans import epi
 from tablework.runtime import run_folder
 from tablework.sources import store
 from tablework.sources.tables import read_table
+from tablework.streaming.common import compact_collected
+from tablework.streaming.epi import global_daily_stream
 from tests.duckdb_check import assert_same, data_dir, duck, rows_of_spark
 
 LOG = "epi_deaths"
@@ -94,3 +96,25 @@ def test_a_day_that_arrives_in_parts(spark, raw):
 def test_report_matches_sql(spark, tables):
     folder = data_dir(tables)
     assert_same(epi.delivery_compact(spark, folder), duck(folder), epi.DELIVERY_COMPACT_SQL)
+
+
+def test_streams_go_on_from_a_compacted_log(spark, raw, tmp_path):
+    root, inbox = run_folder(spark, "test_stream"), tmp_path / "in"
+    half = F.pmod(F.xxhash64("location", "date", "loaded_at"), F.lit(2)) == 0
+    raw.where(half).coalesce(1).write.parquet(f"{inbox}/epi_deaths.parquet")
+
+    def daily():
+        return rows_of_spark(global_daily_stream(spark, str(inbox), root))
+
+    first = daily()
+    compact_collected(spark, raw.schema, root, epi.current_panel)
+    assert daily() == first
+    raw.where(~half).coalesce(1).write.mode("append").parquet(f"{inbox}/epi_deaths.parquet")
+    assert daily() == rows_of_spark(epi.global_daily_of(epi.current_panel(raw)).drop("deathpercentage"))
+
+
+def test_a_repeated_micro_batch_is_added_once(spark):
+    root, rows = run_folder(spark, "test_repeat"), spark.range(3)
+    for number in (0, 1, 1, 2):
+        store.append_next(rows, number, "n", root, "log")
+    assert store.read_log(spark, rows.withColumn("n", F.lit(0).cast("long")).schema, root, "log").count() == 9

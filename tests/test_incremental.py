@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.operators.latest import first_record
 from tablework.plans import epi, housing, sales
 from tablework.runtime import run_folder
 from tablework.sources.store import append_batches
@@ -124,7 +125,7 @@ def test_streams_restart_from_saved_progress(spark, small, parts):
     housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"))
     _deliver(files, inbox, parts)
     got = housing_stream.first_sales_stream(spark, inbox, root, glob.format("housing_sales"))
-    assert rows_of_spark(got) == rows_of_spark(housing_stream.first_of_keys(sales_raw).select(*housing.RAW_COLUMNS))
+    assert rows_of_spark(got) == rows_of_spark(first_record(sales_raw, housing.DUPLICATE_KEYS, "UniqueID"))
 
 
 def test_snapshot_twice_gives_same_rows(spark, small):
