@@ -7,7 +7,9 @@ n-grams to the shards of the model, every shard adds up what all units have
 counted, and the totals go back to the units that asked, where the texts are
 scored.
 
-An n-gram is a context and the word that follows it, both known by hashes. The
+An n-gram is a context and the word that follows it. The most frequent words are
+numbered by frequency, so that most contexts and followers are small numbers, which
+take few bytes on their way. Rarer words and longer contexts are known by hashes. The
 shards are ranges of this pair, with limits drawn from the texts, so that a
 context with very many followers is spread over several shards. Each of these
 returns its part of the context's totals.
@@ -36,8 +38,11 @@ UNIT_BYTES = 3 << 20
 SHARD = 1_000_000  # n-grams of the texts for each shard, repeated ones included
 SAMPLED_UNITS = 64
 SAMPLE = 2_000  # n-grams of each sampled unit
-CONTEXT_BITS = 56  # of a context's hash
-FOLLOWER_BITS = 40  # of a word's hash, to tell the followers of one context apart
+NUMBER_BITS = 20  # of a frequent word's number; their list takes 12 MB in every task at most
+NUMBERED = np.uint64(NUMBER_BITS + 1)
+HASHED_CONTEXT = np.uint64(1 << 62)  # marks contexts that are known by a hash of 62 bits
+HASHED_WORD = np.uint64(1 << 40)  # marks followers that are known by a hash of 40 bits
+FOLLOWER_BITS = 41
 END = mix(np.array([0xE4D], np.uint64))[0]
 UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, vocabulary binary, codes binary"
 ASKED = "shard int, unit long, contexts binary, fans binary, followers binary, counts binary"
@@ -82,42 +87,85 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+class Numbers(NamedTuple):
+    """The frequent words: their hashes in order, and each one's place by frequency from 1 on."""
+
+    words: np.ndarray
+    number: np.ndarray
+
+    def of(self, vocabulary: np.ndarray) -> np.ndarray:
+        """The number of each word, 0 for rare ones."""
+        if not len(self.words):
+            return np.zeros(len(vocabulary), np.uint64)
+        at = np.minimum(np.searchsorted(self.words, vocabulary), len(self.words) - 1)
+        return np.where(self.words[at] == vocabulary, self.number[at], 0).astype(np.uint64)
+
+
+def frequent_words(counted: DataFrame) -> Numbers:
+    """Numbers for the most frequent of the words in ``counted``, fewer than ``2**NUMBER_BITS``."""
+    level = F.floor(F.log2("n") * 4)
+    left, least = (1 << NUMBER_BITS) - 1, None
+    for r in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r.level
+    if least is None:
+        return Numbers(np.empty(0, np.uint64), np.empty(0, np.uint32))
+    rows = counted.where(level >= least).toArrow()
+    words, n = rows.column("word").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+    order = np.argsort(words)
+    number = np.empty(len(words), np.uint32)
+    number[np.lexsort((words, -n))] = np.arange(1, len(words) + 1)
+    return Numbers(words[order], number[order])
+
+
 class Grams(NamedTuple):
     """The distinct n-grams of a unit, sorted by context and follower."""
 
-    contexts: np.ndarray  # distinct hashes
+    contexts: np.ndarray  # distinct names
     context: np.ndarray  # of each n-gram, as a place in ``contexts``
     follower: np.ndarray
     count: np.ndarray  # in training texts
     places: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length of context: its last token, place in ``contexts``, n-gram
 
 
-def grams(unit: dict, order: int) -> Grams:
+def grams(unit: dict, order: int, numbers: Numbers) -> Grams:
     """Contexts of one word up to ``order - 1`` words with their followers.
 
     The end token is followed by nothing, which counts as a follower of the
     single word only. The total of a word's followers is thus its own count.
     """
     vocabulary, codes = unpacked(unit["vocabulary"], np.uint64), unpacked(unit["codes"])
+    number = numbers.of(vocabulary)
+    names = np.where(number > 0, number, HASHED_WORD | (vocabulary >> np.uint64(24)))
+    by_name = np.argsort(names)
+    rank = np.empty(len(names), np.int64)
+    rank[by_name] = np.arange(1, len(names) + 1)
     sizes = np.array(unit["sizes"], np.int64)
     train = np.repeat(~np.array(unit["held_out"], bool), sizes)
     place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     last = place == np.repeat(sizes, sizes) - 1
-    follower = np.where(last, 0, np.append(codes[1:], 0) + 1)
-    word = vocabulary[codes]
-    context, ends, hashes = word, [], []
+    follower = np.where(last, 0, np.append(rank[codes[1:]], 0))
+    word, numbered = vocabulary[codes], number[codes]
+    context, ends, found = word, [], []
     for length in range(1, max(order, 2)):
         if length > 1:
             context = np.concatenate([context[:1], context[:-1]]) * BASE + word
         at = np.flatnonzero((place >= length - 1) & ~(last & (length > 1)))
+        name = HASHED_CONTEXT | (mix(context[at] + np.uint64(length)) >> np.uint64(2))
+        if length <= 2:
+            first, second = (numbered[at], np.zeros(len(at), np.uint64)) if length == 1 else (numbered[at - 1], numbered[at])
+            short = (first > 0) & ((length == 1) | (second > 0))
+            name = np.where(short, (first << NUMBERED) | second, name)
         ends.append(at)
-        hashes.append(mix(context[at] + np.uint64(length)) >> np.uint64(64 - CONTEXT_BITS))
+        found.append(name)
     at = np.concatenate(ends)
-    contexts, context = np.unique(np.concatenate(hashes), return_inverse=True)
+    contexts, context = np.unique(np.concatenate(found), return_inverse=True)
     fan = len(vocabulary) + 1
     keys, gram = np.unique(context * fan + follower[at], return_inverse=True)
     cuts = np.cumsum([len(x) for x in ends])[:-1]
-    names = np.concatenate([np.zeros(1, np.uint64), vocabulary >> np.uint64(64 - FOLLOWER_BITS)])
+    names = np.concatenate([np.zeros(1, np.uint64), names[by_name]])
     return Grams(
         contexts, keys // fan, names[keys % fan], np.bincount(gram, train[at], minlength=len(keys)).astype(np.int64),
         list(zip(ends, np.split(context, cuts), np.split(gram, cuts))),
@@ -138,24 +186,24 @@ def pieces(found: Grams, limits: np.ndarray) -> Iterator[tuple[int, slice, slice
             yield shard, slice(a, b), slice(c, d)
 
 
-def _sample(order: int):
+def _sample(order: int, numbers):
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for unit in batch.to_pylist():
-                found = grams(unit, order)
+                found = grams(unit, order, numbers.value)
                 at = np.random.default_rng(unit["unit"]).integers(0, len(found.context), SAMPLE)
                 yield pa.RecordBatch.from_arrays([pa.array(x[at].view(np.int64)) for x in (found.contexts[found.context], found.follower)], ["context", "follower"])
 
     return sample
 
 
-def shard_limits(units: DataFrame, number: int, asked: int, order: int) -> np.ndarray:
+def shard_limits(units: DataFrame, number: int, asked: int, order: int, numbers) -> np.ndarray:
     """Borders that deal the n-grams of all ``number`` units, ``asked`` in all, evenly to shards."""
     shards = -(-asked // SHARD)
     if shards < 2:
         return np.empty((0, 2), np.uint64)
     some = units.where(F.pmod(F.xxhash64("unit"), F.lit(-(-number // SAMPLED_UNITS))) == 0)
-    drawn = some.mapInArrow(_sample(order), "context long, follower long").toArrow()
+    drawn = some.mapInArrow(_sample(order, numbers), "context long, follower long").toArrow()
     pairs = np.stack([drawn.column(k).to_numpy().view(np.uint64) for k in range(2)], axis=1)
     pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
     return np.unique(pairs[np.arange(1, shards) * len(pairs) // shards], axis=0) if len(pairs) else pairs
@@ -197,28 +245,31 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
         for batch in batches:
             for unit in batch.to_pylist():
                 train = np.repeat(~np.array(unit["held_out"], bool), unit["sizes"])
-                seen = np.unique(unpacked(unit["codes"])[train])
-                yield pa.RecordBatch.from_arrays([pa.array(unpacked(unit["vocabulary"])[seen])], ["word"])
+                count = np.bincount(unpacked(unit["codes"]), train).astype(np.int64)
+                seen = count > 0
+                yield pa.RecordBatch.from_arrays([pa.array(unpacked(unit["vocabulary"])[seen]), pa.array(count[seen])], ["word", "n"])
 
-    distinct = units.mapInArrow(trained_words, "word long").distinct().count()
-    limits = spark.sparkContext.broadcast(shard_limits(units, number, size * (max(order, 2) - 1), order))
+    counted = freeze(units.mapInArrow(trained_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    distinct = counted.count()
+    numbers = spark.sparkContext.broadcast(frequent_words(counted))
+    limits = spark.sparkContext.broadcast(shard_limits(units, number, size * (max(order, 2) - 1), order, numbers))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for unit in batch.to_pylist():
-                found = grams(unit, order)
+                found = grams(unit, order, numbers.value)
                 fans = np.bincount(found.context, minlength=len(found.contexts))
                 rows = []
                 for shard, c, g in pieces(found, limits.value):
                     inside = np.bincount(found.context[g] - c.start, minlength=c.stop - c.start) if g.stop > g.start else np.zeros_like(fans[c])
-                    steps = np.diff(found.contexts[c], prepend=np.uint64(0))  # small ones, as the hashes are sorted
+                    steps = np.diff(found.contexts[c], prepend=np.uint64(0))  # small ones, as the names are sorted
                     rows.append((shard, unit["unit"], *map(packed, (steps, inside, found.follower[g], found.count[g]))))
                 kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["shard", "unit", "contexts", "fans", "followers", "counts"])
 
     def scored(unit: pa.Table, answers: pa.Table) -> pa.Table:
         unit = unit.to_pylist()[0]
-        found = grams(unit, order)
+        found = grams(unit, order, numbers.value)
         totals, fans, counts = np.zeros(len(found.contexts)), np.zeros(len(found.contexts)), np.zeros(len(found.context))
         answer = {x["shard"]: x for x in answers.to_pylist()}
         for shard, c, g in pieces(found, limits.value):
