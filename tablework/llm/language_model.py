@@ -44,7 +44,7 @@ HASHED_CONTEXT = np.uint64(1 << 62)  # marks contexts that are known by a hash o
 HASHED_WORD = np.uint64(1 << 40)  # marks followers that are known by a hash of 40 bits
 FOLLOWER_BITS = 41
 END = mix(np.array([0xE4D], np.uint64))[0]
-UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, vocabulary binary, codes binary"
+UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, vocabulary binary, often binary, codes binary"
 ASKED = "shard int, unit long, contexts binary, fans binary, followers binary, counts binary"
 ANSWER = "shard int, unit long, totals binary, fans binary, counts binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -77,16 +77,24 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, offsets, data in text_runs(batch.column(2), UNIT_BYTES):
             row, hashes = tokens(data, offsets)
-            vocabulary, codes = np.unique(hashes, return_inverse=True)
+            vocabulary, codes, often = np.unique(hashes, return_inverse=True, return_counts=True)
+            place = np.empty(len(vocabulary), np.int64)
+            place[np.argsort(-often, kind="stable")] = np.arange(len(vocabulary))  # small codes for words that are frequent here
             rows = len(offsets) - 1
             lists = [batch.column(0).slice(start, rows), batch.column(1).slice(start, rows), pa.array(np.bincount(row, minlength=rows), pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [numbers.take(1), *[pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), x) for x in lists],
-                 pa.array([packed(vocabulary)], pa.binary()), pa.array([packed(codes)], pa.binary())],
-                ["unit", "doc_id", "held_out", "sizes", "vocabulary", "codes"],
+                 *[pa.array([packed(x)], pa.binary()) for x in (np.diff(vocabulary, prepend=np.uint64(0)), often, place[codes])]],
+                ["unit", "doc_id", "held_out", "sizes", "vocabulary", "often", "codes"],
             )
 
 
+def sequence(unit: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a unit's words, and all its tokens as places among them."""
+    order = np.argsort(-unpacked(unit["often"]), kind="stable")
+    return np.cumsum(unpacked(unit["vocabulary"], np.uint64)), order[unpacked(unit["codes"])]
+
+
 class Numbers(NamedTuple):
     """The frequent words: their hashes in order, and each one's place by frequency from 1 on."""
 
@@ -136,7 +144,7 @@ def grams(unit: dict, order: int, numbers: Numbers) -> Grams:
     The end token is followed by nothing, which counts as a follower of the
     single word only. The total of a word's followers is thus its own count.
     """
-    vocabulary, codes = unpacked(unit["vocabulary"], np.uint64), unpacked(unit["codes"])
+    vocabulary, codes = sequence(unit)
     number = numbers.of(vocabulary)
     names = np.where(number > 0, number, HASHED_WORD | (vocabulary >> np.uint64(24)))
     by_name = np.argsort(names)
@@ -210,17 +218,23 @@ def shard_limits(units: DataFrame, number: int, asked: int, order: int, numbers)
 
 
 def _added_up(asked: pa.Table) -> pa.Table:
-    """Answers of one shard to all units: totals and different followers of the contexts, counts of the n-grams."""
+    """Answers of one shard to all units: totals and different followers of the contexts, counts of the n-grams.
+
+    A unit gets what all others have counted, which is nothing for most rare n-grams.
+    """
     contexts, fans, followers, counts = ([unpacked(x.as_py(), kind) for x in asked.column(name)] for name, kind in (
         ("contexts", np.uint64), ("fans", np.int64), ("followers", np.uint64), ("counts", np.int64)))
     edges = [np.cumsum([len(x) for x in parts])[:-1] for parts in (contexts, counts)]
     known, context = np.unique(np.concatenate([np.cumsum(x) for x in contexts]), return_inverse=True)
-    of = np.repeat(context, np.concatenate(fans)).astype(np.uint64)
+    asks = np.repeat(np.arange(len(context)), np.concatenate(fans))
+    of = context[asks].astype(np.uint64)
     keys, gram = np.unique((of << np.uint64(FOLLOWER_BITS)) | np.concatenate(followers), return_inverse=True)
-    count = np.bincount(gram, np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+    own = np.concatenate(counts)
+    count = np.bincount(gram, own, minlength=len(keys)).astype(np.int64)
     of = (keys >> np.uint64(FOLLOWER_BITS)).astype(np.int64)
     total, different = (np.bincount(of, x, minlength=len(known)).astype(np.int64) for x in (count, count > 0))
-    answers = [np.split(total[context], edges[0]), np.split(different[context], edges[0]), np.split(count[gram], edges[1])]
+    own_total, own_different = (np.bincount(asks, x, minlength=len(context)).astype(np.int64) for x in (own, own > 0))
+    answers = [np.split(total[context] - own_total, edges[0]), np.split(different[context] - own_different, edges[0]), np.split(count[gram] - own, edges[1])]
     return pa.table([asked.column("shard"), asked.column("unit"), *[pa.array([packed(x) for x in parts], pa.binary()) for parts in answers]],
                     ["shard", "unit", "totals", "fans", "counts"])
 
@@ -245,9 +259,10 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
         for batch in batches:
             for unit in batch.to_pylist():
                 train = np.repeat(~np.array(unit["held_out"], bool), unit["sizes"])
-                count = np.bincount(unpacked(unit["codes"]), train).astype(np.int64)
+                vocabulary, codes = sequence(unit)
+                count = np.bincount(codes, train).astype(np.int64)
                 seen = count > 0
-                yield pa.RecordBatch.from_arrays([pa.array(unpacked(unit["vocabulary"])[seen]), pa.array(count[seen])], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(vocabulary[seen].view(np.int64)), pa.array(count[seen])], ["word", "n"])
 
     counted = freeze(units.mapInArrow(trained_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     distinct = counted.count()
@@ -270,12 +285,13 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     def scored(unit: pa.Table, answers: pa.Table) -> pa.Table:
         unit = unit.to_pylist()[0]
         found = grams(unit, order, numbers.value)
-        totals, fans, counts = np.zeros(len(found.contexts)), np.zeros(len(found.contexts)), np.zeros(len(found.context))
+        totals, fans = (np.bincount(found.context, x, minlength=len(found.contexts)) for x in (found.count, found.count > 0))
+        counts = found.count.copy()
         answer = {x["shard"]: x for x in answers.to_pylist()}
         for shard, c, g in pieces(found, limits.value):
             totals[c] += unpacked(answer[shard]["totals"])
             fans[c] += unpacked(answer[shard]["fans"])
-            counts[g] = unpacked(answer[shard]["counts"])
+            counts[g] += unpacked(answer[shard]["counts"])
         single = totals[found.places[0][1]]
         chance = (single + 1) / (total + distinct + 1)
         base = np.log10(chance)
