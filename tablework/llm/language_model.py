@@ -35,6 +35,7 @@ from tablework.runtime import freeze
 ORDER = 3
 DISCOUNT = 0.75
 UNIT_BYTES = 3 << 20
+PART_BYTES = 1 << 19
 SHARD = 1_000_000  # n-grams of the texts for each shard, repeated ones included
 SAMPLED_UNITS = 64
 SAMPLE = 2_000  # n-grams of each sampled unit
@@ -45,6 +46,7 @@ HASHED_WORD = np.uint64(1 << 40)  # marks followers that are known by a hash of
 FOLLOWER_BITS = 41
 END = mix(np.array([0xE4D], np.uint64))[0]
 UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, vocabulary binary, often binary, codes binary"
+LIGHT_UNIT = "unit long, doc_id array<long>, held_out array<boolean>, sizes array<int>, often binary, codes binary, vocabulary binary, frequent binary"
 ASKED = "shard int, unit long, contexts binary, fans binary, followers binary, counts binary"
 ANSWER = "shard int, unit long, totals binary, fans binary, counts binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -61,6 +63,14 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(np.arange(rows), count), hashes
 
 
+def tokens_of_unit(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``tokens`` of a long run, worked out in parts of whole texts to save memory."""
+    cuts = np.unique(np.append(np.searchsorted(offsets, np.arange(0, len(data), PART_BYTES)), len(offsets) - 1))
+    cuts = np.unique(np.append(0, cuts))
+    parts = [tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in zip(cuts[:-1], cuts[1:])]
+    return np.concatenate([row + first for (row, _), first in zip(parts, cuts)]), np.concatenate([hashes for _, hashes in parts])
+
+
 def packed(values: np.ndarray) -> bytes:
     """64-bit integers, compressed with bytes of the same rank side by side."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -76,7 +86,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = RowNumbers()
     for batch in batches:
         for start, offsets, data in text_runs(batch.column(2), UNIT_BYTES):
-            row, hashes = tokens(data, offsets)
+            row, hashes = tokens_of_unit(data, offsets)
             vocabulary, codes, often = np.unique(hashes, return_inverse=True, return_counts=True)
             place = np.empty(len(vocabulary), np.int64)
             place[np.argsort(-often, kind="stable")] = np.arange(len(vocabulary))  # small codes for words that are frequent here
@@ -89,12 +99,6 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def sequence(unit: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a unit's words, and all its tokens as places among them."""
-    order = np.argsort(-unpacked(unit["often"]), kind="stable")
-    return np.cumsum(unpacked(unit["vocabulary"], np.uint64)), order[unpacked(unit["codes"])]
-
-
 class Numbers(NamedTuple):
     """The frequent words: their hashes in order, and each one's place by frequency from 1 on."""
 
@@ -108,6 +112,36 @@ class Numbers(NamedTuple):
         at = np.minimum(np.searchsorted(self.words, vocabulary), len(self.words) - 1)
         return np.where(self.words[at] == vocabulary, self.number[at], 0).astype(np.uint64)
 
+    def named(self, number: np.ndarray) -> np.ndarray:
+        """The hashes of the words with these numbers."""
+        words = np.empty(len(self.words) + 1, np.uint64)
+        words[self.number] = self.words
+        return words[number]
+
+
+def sequence(unit: dict, numbers: Numbers | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a unit's words, and all its tokens as places among them."""
+    vocabulary = np.cumsum(unpacked(unit["vocabulary"], np.uint64))
+    if "frequent" in unit:
+        vocabulary = np.sort(np.append(vocabulary, numbers.named(np.cumsum(unpacked(unit["frequent"])))))
+    order = np.argsort(-unpacked(unit["often"]), kind="stable")
+    return vocabulary, order[unpacked(unit["codes"])]
+
+
+def _lightened(numbers):
+    """Units with numbers in place of the hashes of frequent words."""
+
+    def lightened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, stored in enumerate(batch.column("vocabulary")):
+                vocabulary = np.cumsum(unpacked(stored.as_py(), np.uint64))
+                number = numbers.value.of(vocabulary)
+                rare, frequent = (np.diff(x, prepend=np.uint64(0)) for x in (vocabulary[number == 0], np.sort(number[number > 0])))
+                light = batch.slice(n, 1).drop_columns("vocabulary")
+                yield light.append_column("vocabulary", pa.array([packed(rare)], pa.binary())).append_column("frequent", pa.array([packed(frequent)], pa.binary()))
+
+    return lightened
+
 
 def frequent_words(counted: DataFrame) -> Numbers:
     """Numbers for the most frequent of the words in ``counted``, fewer than ``2**NUMBER_BITS``."""
@@ -144,7 +178,7 @@ def grams(unit: dict, order: int, numbers: Numbers) -> Grams:
     The end token is followed by nothing, which counts as a follower of the
     single word only. The total of a word's followers is thus its own count.
     """
-    vocabulary, codes = sequence(unit)
+    vocabulary, codes = sequence(unit, numbers)
     number = numbers.of(vocabulary)
     names = np.where(number > 0, number, HASHED_WORD | (vocabulary >> np.uint64(24)))
     by_name = np.argsort(names)
@@ -311,7 +345,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
         )
 
     answers = units.mapInArrow(asked, ASKED).groupBy("shard").applyInArrow(_added_up, ANSWER)
-    scores = units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(scored, SCORES)
+    light = units.mapInArrow(_lightened(numbers), LIGHT_UNIT)
+    scores = light.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(scored, SCORES)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
