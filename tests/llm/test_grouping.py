@@ -10,6 +10,7 @@ from tablework.llm.components import connected_components
 from tablework.llm.line_dedup import drop_repeated_lines
 from tablework.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tablework.llm.repeated_spans import remove_repeated_spans
+from tests.llm.conftest import prose
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -82,3 +83,14 @@ def test_lines_stay_in_their_first_document(docs, rows, empty):
     assert got.columns == docs.columns
     assert sorted(map(str, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(str, want))
     assert drop_repeated_lines(empty).count() == 0
+
+
+def test_planted_passages_are_cut_out_and_nothing_else(spark):
+    passage = prose(77, 90)  # over 400 bytes, in every fifth document
+    texts = [prose(200 + n, 60) + (passage if n % 5 == 0 else "") + prose(300 + n, 60) for n in range(30)]
+    got = {r.doc_id: r for r in remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    size = len(passage.encode())
+    assert size > 400
+    for n in range(30):
+        assert got[n].n_bytes == len(texts[n].encode())
+        assert size <= got[n].n_removed <= size + 12 if n % 5 == 0 else got[n].n_removed == 0
