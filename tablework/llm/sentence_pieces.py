@@ -9,7 +9,10 @@ vectorised maximum takes the next step of all words at once.
 The steps depend on the kind of model. A unigram model takes the segmentation
 with the largest sum of scores (Viterbi, with back-pointers). A byte-pair
 model joins the best neighbours again and again, which no sum of scores can
-express. Both give the ids that the SentencePiece library gives.
+express. Both give the ids that the SentencePiece library gives. Very long
+words of a byte-pair model, such as encoded data or text without spaces, are
+joined one by one with a queue of pairs, so that time grows with length and
+not with its square.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +35,7 @@ from tablework.llm.text import BASE, BYTE_HASH, RangeHash, documents, mix, text_
 
 SPACE = "▁"  # stands for a space in pieces
 NONE = np.int64(-1)
+LONG_WORD = 500  # characters from which a word is joined with a queue
 
 
 class Pieces(NamedTuple):
@@ -78,6 +83,7 @@ class Segmenter:
                     left, right = number.get(text[:cut]), number.get(text[cut:])
                     if left is not None and right is not None:
                         pairs[left * len(pieces.texts) + right] = i
+        self.joins = {int(pair): int(i) for pair, i in pairs.items()}
         self.pairs = np.array(sorted(pairs), np.int64)
         self.joined = np.array([pairs[x] for x in self.pairs.tolist()], np.int64)
 
@@ -147,6 +153,37 @@ class Segmenter:
                 joined[inside, left] = self._join(now[inside, left], now[inside, left + 1])
         return found
 
+    def _queued_pairs(self, points: np.ndarray) -> np.ndarray:
+        """As ``_best_pairs``, for one word: pairs wait in a queue, the best first and the first of equals."""
+        now = self._piece(points)
+        joined = self._join(now[:-1], now[1:])
+        some = np.flatnonzero(joined >= 0)
+        ids, scores, size = now.tolist(), self.pieces.scores.tolist(), len(self.pieces.texts)
+        # Score, places of both neighbours, their ids and the id they become.
+        queue = [(-scores[new], i, i + 1, ids[i], ids[i + 1], new) for i, new in zip(some.tolist(), joined[some].tolist())]
+        heapify(queue)
+        before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
+        gone = -2
+        while queue:
+            _, left, right, left_id, right_id, new = heappop(queue)
+            if ids[left] != left_id or ids[right] != right_id or after[left] != right:
+                continue
+            ids[left], ids[right] = new, gone
+            after[left] = after[right]
+            if after[right] >= 0:
+                before[after[right]] = left
+            for a, b in ((before[left], left), (left, after[left])):
+                if a >= 0 and b >= 0 and ids[a] >= 0 and ids[b] >= 0:
+                    both = self.joins.get(ids[a] * size + ids[b])
+                    if both is not None:
+                        heappush(queue, (-scores[both], a, b, ids[a], ids[b], both))
+        return np.array([i for i in ids if i != gone], np.int64)
+
+    def _split(self, points: np.ndarray) -> list[np.ndarray]:
+        if self.pieces.unigram:
+            return self._best_sum(points)
+        return self._best_pairs(points) if points.shape[1] < LONG_WORD else [self._queued_pairs(line) for line in points]
+
     def __call__(self, words: list[str]) -> list[list[int]]:
         """Piece ids of every word; characters without a piece become their bytes, or the unknown piece."""
         words = [x.replace(" ", SPACE) for x in words]
@@ -158,7 +195,7 @@ class Segmenter:
             for low in range(0, len(members), max(1, 1_000_000 // max(length, 1))):
                 some = members[low : low + max(1, 1_000_000 // max(length, 1))]
                 points = mix(_points([words[i] for i in some])).reshape(-1, length)
-                for i, ids in zip(some, self._best_sum(points) if self.pieces.unigram else self._best_pairs(points)):
+                for i, ids in zip(some, self._split(points)):
                     out[i] = ids.tolist() if (ids >= 0).all() else self._spelled(words[i], ids.tolist())
         return out
 

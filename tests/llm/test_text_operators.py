@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -58,6 +59,18 @@ def test_pieces_equal_the_library_s_and_decode(docs, rows):
         assert r.ids == library.encode(r.row.text or "") and r.decoded == (r.row.text or "")
 
 
+@pytest.mark.parametrize("letters", ["ab", "the", "aeiounrst0123+/", "的一是不了人é\U0001f600"])
+def test_long_words_equal_the_library_s(letters):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file())
+    draw = random.Random(letters)
+    words = ["".join(draw.choices(letters, k=size)) for size in (498, 499, 500, 501, 5000, 200_000)]
+    assert Segmenter(load_pieces(model_file()))([" " + word for word in words]) == [library.encode(word) for word in words]
+
+
+def test_pieces_of_no_documents(empty):
+    assert encode_texts(empty, load_pieces(model_file())).count() == 0
+
+
 def test_unigram_pieces_have_the_best_sum():
     # A made-up model.
     scores = {"▁": -2.0, "a": -3.0, "b": -3.5, "ab": -4.0, "ba": -5.5, "▁a": -4.2, "aba": -6.9, "bb": -7.5}
