@@ -20,17 +20,27 @@ CUTOFF = "2024-09-30"
 HORIZON = 92
 # Weight of a period relative to the next one; 1 is the plain mean.
 FADING = (0.3, 0.5, 0.7, 0.8, 0.9, 1.0)
+# Orders and lines that one task joins, some 100 MB in memory.
+ROWS_PER_TASK = 1 << 18
 
 
-def product_demand_of(orders: DataFrame, lines: DataFrame, cutoff: str | dt.date, horizon: int) -> DataFrame:
-    """``productCode, period, demand``: quantities ordered up to ``cutoff``; period 0 are the last ``horizon`` days.
+def dated_lines_of(orders: DataFrame, lines: DataFrame, cutoff: str | dt.date, horizon: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Lines ordered up to ``cutoff`` with their ``period``, identical repeats once; period 0 are the last ``horizon`` days.
 
-    Identical repeated lines count once. Orders are joined first, which leaves a task all
-    copies of a line, so that dropping them needs no further shuffle.
+    Orders are joined first, which leaves a task all copies of a line, so that dropping
+    them needs no further shuffle. Rows are counted for the number of tasks, as each task
+    holds its lines in memory: more rows make more tasks and not larger ones.
     """
+    parts = 1 + (orders.count() + lines.count()) // rows_per_task
     age = F.datediff(F.lit(cutoff).cast("date"), "orderDate")
     dated = orders.where(F.col("orderDate") <= F.lit(cutoff).cast("date")).select("orderNumber", F.floor(age / horizon).cast("int").alias("period"))
-    return lines.join(dated, "orderNumber").distinct().groupBy("productCode", "period").agg(F.coalesce(F.sum("quantityOrdered"), F.lit(0)).cast("double").alias("demand"))
+    return lines.repartition(parts, "orderNumber").join(dated.repartition(parts, "orderNumber"), "orderNumber").distinct()
+
+
+def product_demand_of(orders: DataFrame, lines: DataFrame, cutoff: str | dt.date, horizon: int) -> DataFrame:
+    """``productCode, period, demand``: quantities ordered up to ``cutoff`` in each period."""
+    dated = dated_lines_of(orders, lines, cutoff, horizon)
+    return dated.groupBy("productCode", "period").agg(F.coalesce(F.sum("quantityOrdered"), F.lit(0)).cast("double").alias("demand"))
 
 
 def _faded(demand: Column, rate: float) -> Column:

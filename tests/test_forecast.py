@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.plans.forecast import CUTOFF, HORIZON, stock_forecast, stock_forecast_of
+from tablework.plans.forecast import CUTOFF, HORIZON, dated_lines_of, stock_forecast, stock_forecast_of
 from tablework.sources.schemas import raw_schema
 from tests.duckdb_check import data_dir, duck
 
@@ -54,3 +54,11 @@ def test_later_orders_change_nothing(spark, small):
     orders, lines, products = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("shop_orders", "order_details", "products"))
     before = orders.where(F.col("orderDate") <= CUTOFF)
     assert stock_forecast_of(before, lines, products).exceptAll(stock_forecast_of(orders, lines, products)).count() == 0
+
+
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark):
+    orders = spark.range(1000).select(F.col("id").alias("orderNumber"), F.lit(CUTOFF).cast("date").alias("orderDate"))
+    lines = spark.range(8000).select((F.col("id") % 1000).alias("orderNumber"), (F.col("id") % 4000).cast("string").alias("productCode"), F.lit(1).alias("quantityOrdered"))
+    dated = dated_lines_of(orders, lines, CUTOFF, HORIZON, rows_per_task=300)
+    tasks = [r["count"] for r in dated.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4000 and max(tasks) <= 600
