@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -242,7 +242,8 @@ def _inversions(y: np.ndarray, count: np.ndarray) -> int:
     kept in descending order within a stretch, so that a running sum over it tells
     each value of the later half how many greater ones the earlier half has.
     """
-    place = np.lexsort((-np.arange(len(y)), -y))  # of equal values the later one first, so that they don't count
+    # Of equal values the later one comes first, so that they don't count.
+    place = np.argsort(y, kind="stable")[::-1].astype("int32")
     found = 0
     for bit in reversed(range(max(len(y) - 1, 0).bit_length())):
         weight, late = count[place], (place >> bit) & 1 == 1
@@ -256,10 +257,13 @@ def _inversions(y: np.ndarray, count: np.ndarray) -> int:
     return found
 
 
-def _block_inversions(cells: pd.DataFrame) -> pd.DataFrame:
-    cells = cells.sort_values("before")
-    found = _inversions(cells["y"].to_numpy(), cells["c"].to_numpy())
-    return pd.DataFrame({"pair": cells["pair"].iloc[:1].to_numpy(), "d": [found]})
+def _block_inversions(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+    """``pair, d`` of one block, whose cells come in any order with their position ``at``."""
+    at = cells["at"].to_numpy()
+    y, count = np.empty(len(at)), np.empty(len(at), "int64")
+    y[at], count[at] = cells["y"].to_numpy(), cells["c"].to_numpy()
+    del at
+    return pa.table({"pair": pa.array([key[0].as_py()], "int32"), "d": pa.array([_inversions(y, count)], "int64")})
 
 
 def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None, block: int = 1 << 20) -> DataFrame:
@@ -278,7 +282,8 @@ def kendall_pairs(df: DataFrame, cols: Sequence[str], parts: int | None = None,
     n3 = combos.groupBy("pair").agg(half(F.col("c")).cast("long").alias("n3"), F.sum("c").alias("n"))
     placed = prefix_before(combos.withColumn("xy", F.struct("x", "y")), ["pair"], "xy", parts=parts).drop("xy")
     blocks = freeze(placed.withColumn("block", F.floor(F.col("before") / block)))
-    disc = blocks.groupBy("pair", "block").applyInPandas(_block_inversions, "pair int, d long")
+    cells = blocks.select("pair", "block", (F.col("before") % block).cast("int").alias("at"), "y", "c")
+    disc = cells.groupBy("pair", "block").applyInArrow(_block_inversions, "pair int, d long")
     last = blocks.agg(F.max("block")).first()[0] or 0
     if last:
         disc = disc.union(_between_blocks(blocks, last.bit_length(), parts))

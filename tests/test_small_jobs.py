@@ -2,10 +2,13 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablework.operators.correlation import kendall_pairs
+from tablework.operators.correlation import _block_inversions, kendall_pairs
 from tablework.operators.profile import null_profile
 from tablework.plans import epi, housing, movies, sales
 from tablework.sources.schemas import RAW_DDL, column_names
@@ -75,3 +78,17 @@ def test_kendall_over_many_blocks(spark, block):
     whole = {(r.feature_a, r.feature_b): r["corr"] for r in kendall_pairs(df, ["x", "y", "z"]).collect()}
     cut = {(r.feature_a, r.feature_b): r["corr"] for r in kendall_pairs(df, ["x", "y", "z"], block=block).collect()}
     assert whole.keys() == cut.keys() and all(math.isclose(whole[k], cut[k], rel_tol=1e-12) for k in whole)
+
+
+def test_kendall_block_takes_little_memory_per_row():
+    n = 1 << 18
+    at = np.random.default_rng(0).permutation(n).astype("int32")
+    cells = pa.table({"at": at, "y": (n - at) // 2.0, "c": np.full(n, 2)})
+    tracemalloc.start()
+    found = _block_inversions((pa.scalar(4), pa.scalar(0)), cells)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Falling values, each twice but for the ends, and each row counted double.
+    ties = n // 2 - 1
+    assert found.to_pydict() == {"pair": [4], "d": [4 * (n * (n - 1) // 2 - ties)]}
+    assert most < 80 * n
