@@ -130,6 +130,21 @@ def test_credit_exposure_without_payments_owes_null(spark):
     assert row["money_owed"] is None and row["difference"] is None
 
 
+def test_credit_exposure_keeps_repeated_orders_and_drops_rows_without_keys(spark):
+    first, later = D("2020-01-01"), D("2020-01-10")
+    orders = _orders(spark, [(1, first, 7), (1, first, 7), (2, later, 7), (3, None, 7), (4, first, None)])
+    lines = _lines(spark, [(1, "p", 1, Decimal("100")), (2, "p", 1, Decimal("50")), (3, "p", 1, Decimal("9")), (4, "p", 1, Decimal("9"))])
+    custs = _customers(spark, [(7, "N", Decimal("1000"))])
+    pays = spark.createDataFrame(
+        [(7, D("2020-01-05"), Decimal("30")), (7, later, None), (None, later, Decimal("9")), (7, None, Decimal("9"))],
+        "customerNumber long, paymentDate date, amount decimal(10,2)",
+    )
+    rows = sales.credit_exposure_of(orders, lines, custs, pays, as_of="2020-12-31").orderBy("ordernumber").collect()
+    got = [(r["ordernumber"], r["next_order_date"], r["running_total_sales"], r["running_total_payments"]) for r in rows]
+    # Each copy of order 1 meets both payments up to the next order, one of them without an amount.
+    assert got == [(1, later, Decimal("400"), Decimal("60"))] * 4 + [(2, None, Decimal("450"), Decimal("60"))]
+
+
 def test_standardize_dates(spark):
     texts = ["4/9/2013", "04/09/2013", "2/30/2013", "2013-04-09", "April 9, 2013"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "UniqueID long, SaleDate string")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tablework.plans import movies
+from tablework.plans import movies, sales
 from tests.test_queries_vs_sql import CASES
 
 # Patterns that would put quadratic work or a whole table into one task.
@@ -49,3 +49,9 @@ def test_plan_is_distributed(spark, small, job):
 def test_top_grossing_window_is_over_the_limited_rows(spark, small):
     plan = movies.top_grossing(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert _global_windows(plan) and ("TakeOrderedAndProject" in plan or "Limit" in plan)
+
+
+def test_credit_exposure_matches_payments_once(spark, small):
+    """Day sums and order rows both read the stored matches, so payments are not matched again for each."""
+    plan = sales.credit_exposure(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "paymentDate" not in plan
