@@ -145,6 +145,43 @@ def test_credit_exposure_keeps_repeated_orders_and_drops_rows_without_keys(spark
     assert got == [(1, later, Decimal("400"), Decimal("60"))] * 4 + [(2, None, Decimal("450"), Decimal("60"))]
 
 
+def _model_tables(spark):
+    lines = [(1, "p", 1), (1, "p", 1), (1, "P", 1), (2, "p", None), (2, "p", 1), (9, "p", 1), (9, "none", 1), (None, "p", 1), (1, None, 1), (4, "p", 1)]
+    day = D("2020-01-01")
+    return {
+        "shop_orders": _orders(spark, [(1, day, 7), (2, day, 8), (4, day, 7), (4, day, None), (None, day, 7)]),
+        "order_details": _lines(spark, [(*line, Decimal("5")) for line in lines]),
+        "products": spark.createDataFrame([("p",), (None,)], "productCode string"),
+        "shop_customers": _customers(spark, [(7, "N", None), (None, "M", None)]),
+        "payments": spark.createDataFrame([(7, "a"), (7, "a")], "customerNumber long, checkNumber string"),
+    } | {name: spark.createDataFrame([(1,)], "id long") for name in ("employees", "offices")}
+
+
+def test_model_load_quarantines_broken_references(spark, tmp_path):
+    clean = sales.model_load_of(_model_tables(spark), str(tmp_path))
+    # Order 4 is stored twice, and so are its lines.
+    assert sorted(map(str, (tuple(r)[:3] for r in clean.collect()))) == ["(1, 'p', 1)", "(2, 'p', 1)", "(2, 'p', None)", "(4, 'p', 1)", "(4, 'p', 1)"]
+    bad = spark.read.parquet(f"{tmp_path}/line_quarantine/v=000001").collect()
+    assert sorted((str(r["orderNumber"]), str(r["productCode"]), r["reason"]) for r in bad) == [
+        ("1", "None", "no product"), ("1", "P", "no product"), ("9", "none", "no order"), ("9", "p", "no order"), ("None", "p", "no order"),
+    ]
+    orders = spark.read.parquet(f"{tmp_path}/order_quarantine/v=000001").collect()
+    assert sorted((r["orderNumber"], r["reason"]) for r in orders) == [(2, "no customer"), (4, "no customer")]
+    assert spark.read.parquet(f"{tmp_path}/payments/v=000001").count() == 1
+
+
+def test_model_load_checks_lines_once(spark, tmp_path, monkeypatch):
+    plans, publish = {}, sales.publish
+
+    def kept(df, root, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, root, name)
+
+    monkeypatch.setattr(sales, "publish", kept)
+    sales.model_load_of(_model_tables(spark), str(tmp_path))
+    assert "Join" not in plans["line_quarantine"] and "Join" not in plans["order_details"]
+
+
 def test_standardize_dates(spark):
     texts = ["4/9/2013", "04/09/2013", "2/30/2013", "2013-04-09", "April 9, 2013"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "UniqueID long, SaleDate string")
