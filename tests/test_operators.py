@@ -145,6 +145,24 @@ def test_credit_exposure_keeps_repeated_orders_and_drops_rows_without_keys(spark
     assert got == [(1, later, Decimal("400"), Decimal("60"))] * 4 + [(2, None, Decimal("450"), Decimal("60"))]
 
 
+def test_previous_order_day_comes_with_its_last_order(spark):
+    first, later = D("2020-01-01"), D("2020-01-10")
+    days = spark.createDataFrame(
+        [(7, None, 3, 3, first), (7, first, 1, 5, later), (7, later, 2, 2, None)],
+        "customernumber long, orderdate date, first_on_day long, last_on_day long, next_day date",
+    )
+    pays = spark.createDataFrame([(7, first), (7, later), (7, None), (8, later), (None, later)], "customernumber long, paymentDate date")
+
+    def found(inclusive):
+        rows = sales._previous_order_day(days, pays, inclusive).collect()
+        return {(r["customernumber"], r["paymentDate"]): (r["prev_order_day"], r["last_on_day"], r["next_day"]) for r in rows}
+
+    nothing = (None, None, None)
+    others = {(7, None): nothing, (8, later): nothing, (None, later): nothing}
+    assert found(inclusive=False) == {(7, first): nothing, (7, later): (first, 5, later)} | others
+    assert found(inclusive=True) == {(7, first): (first, 5, later), (7, later): (later, 2, None)} | others
+
+
 def _model_tables(spark):
     lines = [(1, "p", 1), (1, "p", 1), (1, "P", 1), (2, "p", None), (2, "p", 1), (9, "p", 1), (9, "none", 1), (None, "p", 1), (1, None, 1), (4, "p", 1)]
     day = D("2020-01-01")
